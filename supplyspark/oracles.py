@@ -1,0 +1,3 @@
+"""Independent DuckDB statements of what each query returns, used as tests."""
+
+ORACLES: dict[str, str] = {}
