@@ -1,0 +1,9 @@
+SELECT 'receipt warehouse codes conformed' AS check_name,
+       CAST(count(*) FILTER (WHERE warehouse_code IS DISTINCT FROM upper(trim(warehouse_code, ' '))) AS BIGINT) AS violations
+FROM silver_goods_receipts
+UNION ALL
+SELECT 'otif implies in full', CAST(count(*) FILTER (WHERE is_otif = 1 AND is_in_full = 0) AS BIGINT) FROM fact_po_line
+UNION ALL
+SELECT 'latest balances equal net movement',
+       CAST(abs(coalesce((SELECT sum(closing_qty) FROM latest_stock), 0)
+                - coalesce((SELECT sum(qty_in - qty_out) FROM fact_inventory_monthly), 0)) AS BIGINT)

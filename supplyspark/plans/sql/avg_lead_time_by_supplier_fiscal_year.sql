@@ -1,0 +1 @@
+SELECT supplier_code, fiscal_year, CAST(avg(lead_time_days) AS DOUBLE) AS avg_lead_time FROM star GROUP BY ALL

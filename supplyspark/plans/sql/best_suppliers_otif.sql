@@ -1,0 +1,5 @@
+SELECT CAST(row_number() OVER (ORDER BY otif_pct DESC, supplier_code ASC) AS INTEGER) AS position,
+       supplier_code, otif_pct
+FROM (SELECT supplier_code, ((2000 * sum(is_otif) + count(*)) // (2 * count(*))) / 10.0 AS otif_pct
+      FROM delivered GROUP BY supplier_code)
+ORDER BY otif_pct DESC, supplier_code ASC LIMIT 3

@@ -1,0 +1,3 @@
+WITH m AS (SELECT category, year_month, sum(closing_qty) AS q FROM inventory_star GROUP BY ALL)
+SELECT category, CAST(max(year_month) AS INTEGER) AS year_month, CAST(arg_max(q, year_month) AS BIGINT) AS closing_stock_qty
+FROM m GROUP BY category

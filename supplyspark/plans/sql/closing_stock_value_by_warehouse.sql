@@ -1,0 +1,4 @@
+WITH m AS (SELECT warehouse_code, year_month, sum(closing_value) AS v FROM inventory_star GROUP BY ALL)
+SELECT warehouse_code, CAST(max(year_month) AS INTEGER) AS year_month,
+       CAST(arg_max(v, year_month) AS DECIMAL(38, 2)) AS closing_stock_value
+FROM m GROUP BY warehouse_code

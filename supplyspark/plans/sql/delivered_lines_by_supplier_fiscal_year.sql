@@ -1,0 +1 @@
+SELECT supplier_code, fiscal_year, CAST(nullif(count(first_receipt_date), 0) AS BIGINT) AS delivered_lines FROM star GROUP BY ALL

@@ -1,0 +1,6 @@
+SELECT
+    CASE WHEN count(*) > 0 THEN ((2000 * sum(is_otif) + count(*)) // (2 * count(*))) / 10.0 END AS otif_pct,
+    CASE WHEN count(*) > 0 THEN ((2000 * sum(is_on_time) + count(*)) // (2 * count(*))) / 10.0 END AS on_time_pct,
+    CASE WHEN count(*) > 0 THEN ((2000 * sum(is_in_full) + count(*)) // (2 * count(*))) / 10.0 END AS in_full_pct,
+    CAST(quantile_cont(lead_time_days, 0.5) AS DOUBLE) AS median_lead_time_days
+FROM fact_po_line WHERE first_receipt_date IS NOT NULL

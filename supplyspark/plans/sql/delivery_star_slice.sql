@@ -1,0 +1,4 @@
+SELECT region, category, CAST(count(*) AS BIGINT) AS po_lines,
+       CAST(sum(order_value) AS DECIMAL(38, 2)) AS order_value,
+       CAST(nullif(count(first_receipt_date), 0) AS BIGINT) AS delivered_lines, CAST(sum(is_otif) AS DOUBLE) / nullif(count(first_receipt_date), 0) AS otif_rate
+FROM star WHERE fiscal_year = 2025 AND country = 'India' GROUP BY ALL

@@ -1,0 +1,17 @@
+SELECT 'bronze receipts = silver + quarantine' AS check_name,
+       CAST(abs((SELECT count(*) FROM goods_receipts) - (SELECT count(*) FROM silver_goods_receipts)
+                - (SELECT count(*) FROM silver_receipts_quarantine)) AS BIGINT) AS failures
+UNION ALL
+SELECT 'duplicate receipt ids in silver', CAST(count(*) - count(DISTINCT receipt_id) AS BIGINT) FROM silver_goods_receipts
+UNION ALL
+SELECT 'PO lines lost between silver and gold',
+       CAST(abs((SELECT count(*) FROM silver_purchase_orders) - (SELECT count(*) FROM fact_po_line)) AS BIGINT)
+UNION ALL
+SELECT 'received value reconciles (paise)',
+       CAST(abs(coalesce((SELECT sum(received_value) FROM fact_po_line), 0)
+                - coalesce((SELECT sum(round(received_qty * po_unit_price, 2)) FROM receipt_pairs), 0)) * 100 AS BIGINT)
+UNION ALL
+SELECT 'unknown warehouse codes in silver receipts', CAST(count(*) AS BIGINT)
+FROM silver_goods_receipts AS r
+WHERE r.warehouse_code IS NULL
+   OR NOT EXISTS (SELECT 1 FROM silver_warehouses AS w WHERE w.warehouse_code = r.warehouse_code)

@@ -1,0 +1 @@
+SELECT category, year, quarter, CAST(sum(is_in_full) AS DOUBLE) / nullif(count(first_receipt_date), 0) AS in_full_rate FROM star GROUP BY ALL

@@ -1,0 +1,5 @@
+WITH f AS (SELECT * FROM inventory_star WHERE category = 'Spares' AND year_month BETWEEN 202501 AND 202512),
+m AS (SELECT region, year_month, sum(closing_qty) AS q FROM f GROUP BY ALL)
+SELECT f.region, CAST(sum(qty_in) AS BIGINT) AS qty_received, CAST(sum(qty_out) AS BIGINT) AS qty_issued,
+       CAST((SELECT arg_max(q, year_month) FROM m WHERE m.region IS NOT DISTINCT FROM f.region) AS BIGINT) AS closing_stock_qty
+FROM f GROUP BY f.region

@@ -1,0 +1 @@
+SELECT warehouse_code, year_month, CAST(sum(is_on_time) AS DOUBLE) / nullif(count(first_receipt_date), 0) AS on_time_rate FROM star GROUP BY ALL

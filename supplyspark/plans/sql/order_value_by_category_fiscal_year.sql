@@ -1,0 +1 @@
+SELECT category, fiscal_year, CAST(sum(order_value) AS DECIMAL(38, 2)) AS order_value FROM star GROUP BY ALL

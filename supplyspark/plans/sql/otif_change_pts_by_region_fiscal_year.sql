@@ -1,0 +1,5 @@
+WITH g AS (
+    SELECT region, fiscal_year, CAST(sum(is_otif) AS DOUBLE) / nullif(count(first_receipt_date), 0) AS otif_rate FROM star GROUP BY ALL)
+SELECT c.region, c.fiscal_year, c.otif_rate, p.otif_rate AS otif_rate_py,
+       (c.otif_rate - p.otif_rate) * 100 AS otif_change_pts
+FROM g AS c LEFT JOIN g AS p ON p.region IS NOT DISTINCT FROM c.region AND p.fiscal_year = c.fiscal_year - 1

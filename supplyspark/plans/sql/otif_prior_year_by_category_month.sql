@@ -1,0 +1,3 @@
+SELECT s.category, d.year_month, CAST(sum(s.is_otif) AS DOUBLE) / nullif(count(s.first_receipt_date), 0) AS otif_rate_py
+FROM star AS s JOIN dim_date AS d ON d.date = CAST(s.order_date + INTERVAL 12 MONTH AS DATE)
+GROUP BY ALL

@@ -1,0 +1 @@
+SELECT supplier_code, year_month, CAST(sum(is_otif) AS DOUBLE) / nullif(count(first_receipt_date), 0) AS otif_rate FROM star GROUP BY ALL

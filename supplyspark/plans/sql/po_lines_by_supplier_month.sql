@@ -1,0 +1 @@
+SELECT supplier_code, year_month, CAST(count(*) AS BIGINT) AS po_lines FROM star GROUP BY ALL

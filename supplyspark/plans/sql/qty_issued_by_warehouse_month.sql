@@ -1,0 +1 @@
+SELECT warehouse_code, year_month, CAST(sum(qty_out) AS BIGINT) AS qty_issued FROM inventory_star GROUP BY ALL

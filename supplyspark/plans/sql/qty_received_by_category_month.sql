@@ -1,0 +1 @@
+SELECT category, year_month, CAST(sum(qty_in) AS BIGINT) AS qty_received FROM inventory_star GROUP BY ALL

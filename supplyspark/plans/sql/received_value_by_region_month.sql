@@ -1,0 +1 @@
+SELECT region, year_month, CAST(sum(received_value) AS DECIMAL(38, 2)) AS received_value FROM star GROUP BY ALL

@@ -1,0 +1,4 @@
+SELECT w.warehouse_name, i.category, CAST(sum(x.closing_qty) AS BIGINT) AS closing_qty,
+       CAST(sum(x.closing_value) AS DECIMAL(38, 2)) AS closing_value
+FROM latest_stock AS x JOIN dim_item AS i USING (item_key) JOIN dim_warehouse AS w USING (warehouse_key)
+GROUP BY w.warehouse_name, i.category

@@ -1,0 +1,5 @@
+WITH g AS (
+    SELECT fiscal_year, supplier_code, CAST(sum(is_otif) AS DOUBLE) / nullif(count(first_receipt_date), 0) AS otif_rate FROM star GROUP BY ALL)
+SELECT fiscal_year, supplier_code, otif_rate,
+       CAST(dense_rank() OVER (PARTITION BY fiscal_year ORDER BY coalesce(otif_rate, 0)) AS INTEGER) AS otif_rank
+FROM g

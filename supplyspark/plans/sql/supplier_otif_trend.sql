@@ -1,0 +1,7 @@
+WITH g AS (
+    SELECT supplier_code, fiscal_year, CAST(count(*) AS BIGINT) AS po_lines,
+           CAST(count(first_receipt_date) AS BIGINT) AS delivered_lines, CAST(sum(is_otif) AS DOUBLE) / nullif(count(first_receipt_date), 0) AS otif_rate
+    FROM star GROUP BY ALL)
+SELECT c.supplier_code, c.fiscal_year, c.po_lines, c.delivered_lines, c.otif_rate, p.otif_rate AS otif_rate_py,
+       (c.otif_rate - p.otif_rate) * 100 AS otif_change_pts
+FROM g AS c LEFT JOIN g AS p ON p.supplier_code = c.supplier_code AND p.fiscal_year = c.fiscal_year - 1

@@ -1,0 +1,7 @@
+SELECT supplier_code, supplier_name, country, CAST(count(*) AS BIGINT) AS po_lines,
+       CAST(((2000 * sum(is_otif) + count(*)) // (2 * count(*))) / 10 AS DECIMAL(5, 1)) AS otif_pct,
+       CAST(((2000 * sum(is_on_time) + count(*)) // (2 * count(*))) / 10 AS DECIMAL(5, 1)) AS on_time_pct,
+       CAST(((2000 * sum(is_in_full) + count(*)) // (2 * count(*))) / 10 AS DECIMAL(5, 1)) AS in_full_pct,
+       CAST(trunc(sum(lead_time_days) / count(*)) AS INTEGER) AS avg_lead_time_days,
+       CAST(sum(order_value) AS DECIMAL(38, 2)) AS order_value
+FROM delivered GROUP BY supplier_code, supplier_name, country

@@ -1,0 +1,3 @@
+SELECT CAST(count(*) AS BIGINT) AS po_lines, CAST(sum(order_value) AS DECIMAL(38, 2)) AS order_value,
+       CAST(sum(received_value) AS DECIMAL(38, 2)) AS received_value
+FROM fact_po_line

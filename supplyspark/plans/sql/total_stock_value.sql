@@ -1,0 +1 @@
+SELECT CAST(sum(closing_value) AS DECIMAL(38, 2)) AS closing_stock_value FROM latest_stock
