@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplyspark.plans import measures, quality, reports
+from supplyspark.plans import analysis, jobs, measures, quality, reports, stock_close
 from supplyspark.plans.layers import Lakehouse
+from supplyspark.schemas import GOLD
+from supplyspark.session import scratch_folder
+from supplyspark.sources.sinks import compact_table
 
 
 def _model(spark: SparkSession, folder: str) -> Lakehouse:
@@ -252,3 +255,137 @@ def inventory_star_slice(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
     return measures.inventory_slice(m.fact_inventory_monthly, m.dimensions, by=["region"],
                                     where={"category": "Spares", "year_month": (202501, 202512)})
+
+
+# Operational analyses
+def open_po_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return analysis.open_po_backlog(m.fact_po_line, m.dim_supplier)
+
+
+def supplier_median_lead_time(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return analysis.supplier_median_lead_time(m.fact_po_line, m.dim_supplier)
+
+
+def approx_median_lead_time_by_supplier(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return analysis.approx_median_lead_time(m.fact_po_line, m.dim_supplier)
+
+
+def approx_distinct_items_by_supplier_month(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return analysis.approx_distinct_items(m.fact_po_line, m.dim_supplier)
+
+
+def sampled_otif_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return analysis.sampled_otif(m.fact_po_line, m.dim_date, fraction=0.05)
+
+
+def purchase_price_variance_by_supplier(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return analysis.purchase_price_variance(m.fact_po_line, m.dim_supplier, m.dim_item)
+
+
+def warehouse_codes_repaired(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.warehouse_codes_repaired(_model(spark, folder).classified_receipts)
+
+
+def dropped_stock_issues(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return analysis.dropped_stock_issues(m.bronze.stock_issues, m.silver_items, m.silver_warehouses)
+
+
+def negative_stock_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return analysis.negative_stock_pairs(m.fact_inventory_monthly, m.dim_item, m.dim_warehouse)
+
+
+def receipt_rejects_by_source_file(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.receipt_rejects_by_source_file(_model(spark, folder).receipt_classification)
+
+
+def late_posted_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.late_posted_receipts(_model(spark, folder).classified_receipts)
+
+
+def over_receipt_lines(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return analysis.over_receipt_lines(m.fact_po_line, m.dim_supplier)
+
+
+def delivery_delay_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return analysis.delivery_delay_histogram(m.fact_po_line, m.dim_supplier)
+
+
+def spend_by_country_category_fiscal_year(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return analysis.spend_cube(m.fact_po_line, m.dim_supplier, m.dim_item, m.dim_date)
+
+
+def conflicting_receipt_copies(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.conflicting_receipt_copies(_model(spark, folder).bronze.goods_receipts)
+
+
+def receipt_running_totals(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return analysis.receipt_running_totals(m.silver_goods_receipts, m.silver_purchase_orders)
+
+
+def dense_monthly_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """Dense monthly balances up to the newest month in the inventory fact (read first, one value)."""
+    m = _model(spark, folder)
+    inventory = m.fact_inventory_monthly
+    last = inventory.agg(F.max("year_month")).first()[0]
+    if last is None:
+        return analysis.dense_monthly_stock(inventory, 0).limit(0)
+    return analysis.dense_monthly_stock(inventory, int(last))
+
+
+def monthly_stock_close(spark: SparkSession, folder: str) -> DataFrame:
+    """Close every month in order into a run-private folder under the shared checkpoint folder."""
+    m = _model(spark, folder)
+    work = scratch_folder(spark, "monthly-stock-close")
+    return stock_close.close_months(spark, m.fact_inventory_monthly, work)
+
+
+# Build jobs, writing under the shared checkpoint folder
+def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return jobs.row_counts(spark, {**m.bronze.tables(), **m.silver_tables(), **m.gold_tables()})
+
+
+def silver_build(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    paths = jobs.silver_build(spark, m.bronze, scratch_folder(spark, "silver"))
+    return jobs.row_counts(spark, {name: spark.read.parquet(p) for name, p in paths.items()})
+
+
+def gold_build(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    work = scratch_folder(spark, "lakehouse")
+    jobs.silver_build(spark, m.bronze, f"{work}/silver")
+    paths = jobs.gold_build(spark, jobs.read_silver(spark, f"{work}/silver"), f"{work}/gold")
+    return jobs.row_counts(spark, {name: spark.read.parquet(p) for name, p in paths.items()})
+
+
+def export_gold(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return jobs.export_gold(spark, m.gold_tables(), scratch_folder(spark, "export"))
+
+
+def compact_gold_table(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    work = scratch_folder(spark, "compact")
+    jobs.write_tables({"fact_po_line": m.fact_po_line}, f"{work}/gold", GOLD)
+    return compact_table(spark, f"{work}/gold/fact_po_line", f"{work}/compacted/fact_po_line",
+                         ["order_date_key", "supplier_key"])
+
+
+def gold_schema_check(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    work = scratch_folder(spark, "schema-check")
+    jobs.gold_build(spark, m.silver_tables(), work)
+    return quality.schema_differences(spark, jobs.read_gold_as_written(spark, work))

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from supplyspark.session import checkpoint_root
+
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the in-partition row index in its low 33 bits
 
 
@@ -31,6 +33,10 @@ def number_rows(df: DataFrame, order: list[Column], name: str, partitions: int |
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)))
     )
+    # Range boundaries are sampled from the input; materialising the numbered rows once makes the
+    # per-partition counts and the positions agree even when the input order is not deterministic.
+    checkpoint_root(spark)
+    ordered = ordered.checkpoint(eager=True)
     offsets = (
         ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
         .select("_part", F.coalesce(

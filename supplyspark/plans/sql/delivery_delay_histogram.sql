@@ -1,0 +1,3 @@
+SELECT supplier_code, CAST(first_receipt_date - promised_date AS INTEGER) AS delay_days,
+       CAST(count(*) AS BIGINT) AS lines
+FROM delivered WHERE promised_date IS NOT NULL GROUP BY 1, 2

@@ -1,0 +1,14 @@
+WITH months AS (
+    SELECT DISTINCT CAST(year(d) * 100 + month(d) AS INTEGER) AS year_month
+    FROM generate_series(TIMESTAMP '1990-01-01', TIMESTAMP '2040-12-01', INTERVAL 1 MONTH) AS t(d)),
+pairs AS (SELECT item_key, warehouse_key, min(year_month) AS first_month FROM fact_inventory_monthly GROUP BY ALL),
+grid AS (
+    SELECT p.item_key, p.warehouse_key, m.year_month FROM pairs AS p JOIN months AS m
+      ON m.year_month BETWEEN p.first_month AND (SELECT max(year_month) FROM fact_inventory_monthly))
+SELECT g.item_key, g.warehouse_key, g.year_month,
+       CAST(coalesce(f.qty_in, 0) AS BIGINT) AS qty_in, CAST(coalesce(f.qty_out, 0) AS BIGINT) AS qty_out,
+       CAST(last_value(f.closing_qty IGNORE NULLS) OVER w AS BIGINT) AS closing_qty,
+       CAST(last_value(f.closing_value IGNORE NULLS) OVER w AS DECIMAL(18, 2)) AS closing_value
+FROM grid AS g LEFT JOIN fact_inventory_monthly AS f USING (item_key, warehouse_key, year_month)
+WINDOW w AS (PARTITION BY g.item_key, g.warehouse_key ORDER BY g.year_month
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)

@@ -1,0 +1,11 @@
+SELECT 'dim_date' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM dim_date
+UNION ALL
+SELECT 'dim_item' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM dim_item
+UNION ALL
+SELECT 'dim_supplier' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM dim_supplier
+UNION ALL
+SELECT 'dim_warehouse' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM dim_warehouse
+UNION ALL
+SELECT 'fact_po_line' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM fact_po_line
+UNION ALL
+SELECT 'fact_inventory_monthly' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM fact_inventory_monthly

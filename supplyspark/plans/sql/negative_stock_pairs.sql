@@ -1,0 +1,8 @@
+SELECT i.item_code, w.warehouse_code,
+       CAST(min(f.year_month) FILTER (WHERE f.closing_qty < 0) AS INTEGER) AS first_negative_month,
+       CAST(count(*) FILTER (WHERE f.closing_qty < 0) AS BIGINT) AS negative_months,
+       CAST(min(f.closing_qty) AS BIGINT) AS min_closing_qty,
+       CAST(arg_max(f.closing_qty, f.year_month) AS BIGINT) AS latest_closing_qty
+FROM fact_inventory_monthly AS f JOIN dim_item AS i USING (item_key) JOIN dim_warehouse AS w USING (warehouse_key)
+GROUP BY f.item_key, f.warehouse_key, i.item_code, w.warehouse_code
+HAVING count(*) FILTER (WHERE f.closing_qty < 0) > 0

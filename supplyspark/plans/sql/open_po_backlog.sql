@@ -1,0 +1,8 @@
+SELECT s.supplier_code, CAST(count(*) AS BIGINT) AS open_lines,
+       CAST(sum(f.ordered_qty - f.received_qty) AS BIGINT) AS open_qty,
+       CAST(sum((f.ordered_qty - f.received_qty) * f.unit_price) AS DECIMAL(38, 2)) AS open_value,
+       min(f.order_date) AS oldest_order_date,
+       CAST(count(*) FILTER (WHERE f.first_receipt_date IS NULL) AS BIGINT) AS undelivered_lines
+FROM fact_po_line AS f JOIN dim_supplier AS s USING (supplier_key)
+WHERE f.ordered_qty IS NOT NULL AND f.received_qty < f.ordered_qty
+GROUP BY s.supplier_code

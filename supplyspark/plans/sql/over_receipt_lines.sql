@@ -1,0 +1,5 @@
+SELECT f.po_number, f.po_line, s.supplier_code, f.ordered_qty, f.received_qty,
+       CAST(f.received_qty - f.ordered_qty AS BIGINT) AS excess_qty,
+       CAST((f.received_qty - f.ordered_qty) * f.unit_price AS DECIMAL(38, 2)) AS excess_value
+FROM fact_po_line AS f JOIN dim_supplier AS s USING (supplier_key)
+WHERE f.ordered_qty IS NOT NULL AND f.received_qty > f.ordered_qty

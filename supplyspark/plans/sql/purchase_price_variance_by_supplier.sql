@@ -1,0 +1,7 @@
+SELECT s.supplier_code, CAST(count(*) AS BIGINT) AS priced_lines,
+       CAST(sum(f.ordered_qty * f.unit_price) AS DECIMAL(38, 2)) AS order_value,
+       CAST(sum(f.ordered_qty * i.unit_cost) AS DECIMAL(38, 2)) AS standard_value,
+       CAST(sum(f.ordered_qty * f.unit_price) - sum(f.ordered_qty * i.unit_cost) AS DECIMAL(38, 2)) AS variance
+FROM fact_po_line AS f JOIN dim_supplier AS s USING (supplier_key) JOIN dim_item AS i USING (item_key)
+WHERE f.ordered_qty IS NOT NULL AND f.unit_price IS NOT NULL AND i.unit_cost IS NOT NULL
+GROUP BY s.supplier_code

@@ -1,0 +1,6 @@
+SELECT s.country, i.category, d.fiscal_year, CAST(count(*) AS BIGINT) AS po_lines,
+       CAST(sum(f.order_value) AS DECIMAL(38, 2)) AS order_value,
+       CAST(sum(f.received_value) AS DECIMAL(38, 2)) AS received_value
+FROM fact_po_line AS f JOIN dim_supplier AS s USING (supplier_key) JOIN dim_item AS i USING (item_key)
+JOIN dim_date AS d ON d.date = f.order_date
+GROUP BY 1, 2, 3

@@ -1,0 +1,5 @@
+SELECT supplier_code, CAST(count(*) AS BIGINT) AS delivered_lines,
+       CAST(quantile_cont(lead_time_days, 0.5) AS DOUBLE) AS median_lead_time_days,
+       CAST(min(lead_time_days) AS INTEGER) AS min_lead_time_days,
+       CAST(max(lead_time_days) AS INTEGER) AS max_lead_time_days
+FROM delivered GROUP BY supplier_code

@@ -1,0 +1,37 @@
+SELECT 'bronze_items' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM item_master
+UNION ALL
+SELECT 'bronze_suppliers' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM supplier_master
+UNION ALL
+SELECT 'bronze_warehouses' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM warehouse_master
+UNION ALL
+SELECT 'bronze_purchase_orders' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM purchase_orders
+UNION ALL
+SELECT 'bronze_stock_issues' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM stock_issues
+UNION ALL
+SELECT 'bronze_goods_receipts' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM goods_receipts
+UNION ALL
+SELECT 'silver_items' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM silver_items
+UNION ALL
+SELECT 'silver_suppliers' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM silver_suppliers
+UNION ALL
+SELECT 'silver_warehouses' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM silver_warehouses
+UNION ALL
+SELECT 'silver_purchase_orders' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM silver_purchase_orders
+UNION ALL
+SELECT 'silver_goods_receipts' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM silver_goods_receipts
+UNION ALL
+SELECT 'silver_receipts_quarantine' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM silver_receipts_quarantine
+UNION ALL
+SELECT 'silver_stock_issues' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM silver_stock_issues
+UNION ALL
+SELECT 'dim_date' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM dim_date
+UNION ALL
+SELECT 'dim_item' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM dim_item
+UNION ALL
+SELECT 'dim_supplier' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM dim_supplier
+UNION ALL
+SELECT 'dim_warehouse' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM dim_warehouse
+UNION ALL
+SELECT 'fact_po_line' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM fact_po_line
+UNION ALL
+SELECT 'fact_inventory_monthly' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM fact_inventory_monthly
