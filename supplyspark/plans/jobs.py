@@ -34,14 +34,15 @@ from supplyspark.sources.files import ingest_csv, ingest_json, stamp_lineage
 from supplyspark.sources.landed import Bronze
 from supplyspark.sources.sinks import read_table, save_table
 
-# Landing-zone layout: file (or glob) of each feed, relative to the landing folder.
+# Landing-zone layout: file (or glob) of each feed relative to the landing folder, its CSV
+# columns (None for the JSON receipts) and whether values may hold line breaks.
 LANDING_FILES = {
-    "bronze_items": ("items.csv", ITEM_COLUMNS),
-    "bronze_suppliers": ("suppliers.csv", SUPPLIER_COLUMNS),
-    "bronze_warehouses": ("warehouses.csv", WAREHOUSE_COLUMNS),
-    "bronze_purchase_orders": ("purchase_orders.csv", PURCHASE_ORDER_COLUMNS),
-    "bronze_stock_issues": ("stock_issues.csv", STOCK_ISSUE_COLUMNS),
-    "bronze_goods_receipts": ("goods_receipts/*.json", None),
+    "bronze_items": ("items.csv", ITEM_COLUMNS, True),
+    "bronze_suppliers": ("suppliers.csv", SUPPLIER_COLUMNS, True),
+    "bronze_warehouses": ("warehouses.csv", WAREHOUSE_COLUMNS, True),
+    "bronze_purchase_orders": ("purchase_orders.csv", PURCHASE_ORDER_COLUMNS, False),
+    "bronze_stock_issues": ("stock_issues.csv", STOCK_ISSUE_COLUMNS, False),
+    "bronze_goods_receipts": ("goods_receipts/*.json", None, True),
 }
 
 
@@ -69,12 +70,12 @@ def read_landing(spark: SparkSession, landing: str, ingested_at: dt.datetime | N
     stamp = ingested_at or dt.datetime.now().replace(microsecond=0)
     out = {}
     for name in tables or list(LANDING_FILES):
-        relative, columns = LANDING_FILES[name]
+        relative, columns, multi_line = LANDING_FILES[name]
         path = f"{landing.rstrip('/')}/{relative}"
         if columns is None:
             df = stamp_lineage(ingest_json(spark, path), stamp, full_path=True)
         else:
-            df = stamp_lineage(ingest_csv(spark, path, columns), stamp)
+            df = stamp_lineage(ingest_csv(spark, path, columns, multi_line), stamp)
         out[name] = conform_to(df, BRONZE[name])
     return out
 
