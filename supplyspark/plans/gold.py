@@ -40,7 +40,8 @@ def dim_date(spark: SparkSession, start: str | dt.date, end: str | dt.date, fisc
 
 
 def _dimension(silver: DataFrame, code_col: str, key: str) -> DataFrame:
-    numbered = number_rows(silver, [F.col(code_col).asc_nulls_last()], key)
+    # Masters are conformed row by row from a file scan, so the numbering needs no materialisation.
+    numbered = number_rows(silver, [F.col(code_col).asc_nulls_last()], key, stable_input=True)
     return numbered.select(key, *silver.columns)
 
 

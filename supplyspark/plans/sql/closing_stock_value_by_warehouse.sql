@@ -1,4 +1,4 @@
-WITH m AS (SELECT warehouse_code, year_month, sum(closing_value) AS v FROM inventory_star GROUP BY ALL)
-SELECT warehouse_code, CAST(max(year_month) AS INTEGER) AS year_month,
-       CAST(arg_max(v, year_month) AS DECIMAL(38, 2)) AS closing_stock_value
-FROM m GROUP BY warehouse_code
+WITH m AS (SELECT warehouse_code, year_month, sum(closing_value) AS v FROM inventory_star GROUP BY ALL),
+latest AS (SELECT warehouse_code, max(year_month) AS year_month FROM m GROUP BY warehouse_code)
+SELECT l.warehouse_code, CAST(l.year_month AS INTEGER) AS year_month, CAST(m.v AS DECIMAL(38, 2)) AS closing_stock_value
+FROM latest AS l JOIN m USING (warehouse_code, year_month)
