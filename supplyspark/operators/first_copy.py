@@ -1,10 +1,11 @@
 """Keep-first de-duplication that does not funnel a hot key into one task.
 
 The usual `row_number() over (partition by key order by ...)` sends every
-copy of a key to one task.  Here each row gets a stable row tag, a hash
+copy of a key to one task.  Here copies are counted per key with a hash
 aggregate (partial on the map side, so a hot key collapses before the
-shuffle) finds the smallest ordering tuple per key, and rows are matched
-back by their unique tag, which spreads evenly.
+shuffle); a row whose key occurs once is its own first copy.  Only rows of
+repeated keys go on to find the smallest ordering tuple per key, again with
+an aggregate, and are matched back by a unique row tag, which spreads evenly.
 """
 
 from __future__ import annotations
@@ -31,14 +32,17 @@ def mark_first_copies(df: DataFrame, key: Column, order: list[Column], flag: str
     for i, c in enumerate(order):
         fields += [x.alias(f"o{i}_{j}") for j, x in enumerate(nulls_last(c))]
     tagged = df.withColumn(tag, F.monotonically_increasing_id()).withColumn("_copy_key", key)
+    copies = (tagged.where(F.col("_copy_key").isNotNull()).groupBy("_copy_key")
+              .agg(F.count(F.lit(1)).alias("_copies")))
+    counted = tagged.join(copies, "_copy_key", "left")
+    repeated = counted.where(F.col("_copies") > 1)
     firsts = (
-        tagged.where(F.col("_copy_key").isNotNull())
-        .groupBy("_copy_key")
+        repeated.groupBy("_copy_key")
         .agg(F.min(F.struct(*fields, F.col(tag).alias("tag"))).alias("_first"))
         .select(F.col("_first.tag").alias(tag), F.lit(True).alias("_first_hit"))
     )
-    return (
-        tagged.join(firsts, tag, "left")
-        .withColumn(flag, F.when(F.col("_copy_key").isNotNull(), F.coalesce(F.col("_first_hit"), F.lit(False))))
-        .drop("_first_hit", "_copy_key", tag)
-    )
+    resolved = counted.join(firsts, tag, "left")
+    is_first = (F.when(F.col("_copy_key").isNull(), F.lit(None).cast("boolean"))
+                .when(F.col("_copies") == 1, F.lit(True))
+                .otherwise(F.coalesce(F.col("_first_hit"), F.lit(False))))
+    return resolved.withColumn(flag, is_first).drop("_first_hit", "_copy_key", "_copies", tag)
