@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplyspark.plans import analysis, jobs, measures, quality, reports, stock_close
+from supplyspark.plans import analysis, forecast, jobs, measures, quality, reports, risk, stock_close, valuation
 from supplyspark.plans.layers import Lakehouse
 from supplyspark.schemas import GOLD
 from supplyspark.session import scratch_folder
@@ -389,3 +389,28 @@ def gold_schema_check(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_folder(spark, "schema-check")
     jobs.gold_build(spark, m.silver_tables(), work)
     return quality.schema_differences(spark, jobs.read_gold_as_written(spark, work))
+
+
+# Forecasting, valuation and risk
+def item_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next month's issues per item and warehouse, after the newest month of issues (read first)."""
+    m = _model(spark, folder)
+    last = m.silver_stock_issues.agg(F.max("issue_date")).first()[0]
+    last_month = last.year * 100 + last.month if last else 190001
+    return forecast.item_demand_forecast(m.silver_stock_issues, m.silver_items, m.silver_warehouses, last_month)
+
+
+def fifo_stock_valuation(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return valuation.fifo_valuation(m.silver_goods_receipts, m.silver_purchase_orders, m.silver_stock_issues,
+                                    m.silver_items, m.silver_warehouses)
+
+
+def late_delivery_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Train before 2025-04-01, score later lines, and save the model under the checkpoint folder."""
+    import datetime as dt
+
+    m = _model(spark, folder)
+    examples = risk.delivery_examples(m.fact_po_line, m.dim_supplier, m.dim_item, m.dim_warehouse)
+    scored, _ = risk.train_and_score(spark, examples, dt.date(2025, 4, 1), scratch_folder(spark, "late-risk-model"))
+    return scored
