@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from supplyspark.schemas import BRONZE, conform_to
+from supplyspark.schemas import BRONZE
 
 # Landed table name for each bronze table.
 LANDED_NAMES = {
@@ -51,8 +51,9 @@ class Bronze:
 
 
 def read_landed_table(spark: SparkSession, folder: str, bronze_name: str) -> DataFrame:
+    """One landed table read with its declared schema (no schema-inference job over file footers)."""
     path = f"{folder.rstrip('/')}/{LANDED_NAMES[bronze_name]}.parquet"
-    return conform_to(spark.read.parquet(path), BRONZE[bronze_name])
+    return spark.read.schema(BRONZE[bronze_name]).parquet(path)
 
 
 def read_landed(spark: SparkSession, folder: str) -> Bronze:
@@ -63,5 +64,5 @@ def read_landed(spark: SparkSession, folder: str) -> Bronze:
 def read_bronze_folder(spark: SparkSession, folder: str) -> Bronze:
     """Bronze DataFrames over tables written by the ingest job (one folder per bronze table)."""
     return Bronze.from_tables(
-        {name: conform_to(spark.read.parquet(f"{folder.rstrip('/')}/{name}"), BRONZE[name]) for name in BRONZE}
+        {name: spark.read.schema(BRONZE[name]).parquet(f"{folder.rstrip('/')}/{name}") for name in BRONZE}
     )

@@ -24,8 +24,8 @@ def save_table(df: DataFrame, path: str, schema: StructType | None = None,
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    df = spark.read.parquet(path)
-    return conform_to(df, schema) if schema is not None else df
+    """A written table; with its declared schema no footer-reading job is needed."""
+    return spark.read.schema(schema).parquet(path) if schema is not None else spark.read.parquet(path)
 
 
 def export_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str,
