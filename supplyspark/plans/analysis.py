@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from supplyspark.functions import code, strict_cast, year_month
 from supplyspark.operators.first_copy import nulls_last
-from supplyspark.plans.receipts import REASONS
+from supplyspark.plans.receipts import REASONS, copy_order
 from supplyspark.plans.reports import delivered
 
 PAIR = ["item_key", "warehouse_key"]
@@ -227,9 +227,7 @@ def conflicting_receipt_copies(raw_receipts: DataFrame) -> DataFrame:
     """
     from supplyspark.functions import trim_spaces
 
-    order = [F.col("_ingested_at"), F.col("receipt_ts"), F.col("po_ref.number"), F.col("po_ref.line"),
-             F.col("qty"), F.col("warehouse"), F.col("receipt_id"), F.col("_source_file")]
-    fields = [x.alias(f"o{i}_{j}") for i, c in enumerate(order) for j, x in enumerate(nulls_last(c))]
+    fields = [x.alias(f"o{i}_{j}") for i, c in enumerate(copy_order()) for j, x in enumerate(nulls_last(c))]
     ids = raw_receipts.withColumn("_id", F.nullif(trim_spaces("receipt_id"), F.lit(""))).where(
         F.col("_id").isNotNull())
     version = F.struct("receipt_ts", "warehouse", "po_ref", "qty")

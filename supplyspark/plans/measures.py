@@ -234,3 +234,79 @@ def inventory_slice(fact: DataFrame, dims: Dimensions, by: list[str],
         F.max(F.struct("year_month", "_closing")).alias("_latest"))
     return out.select(*by, "qty_received", "qty_issued",
                       F.col("_latest._closing").cast("long").alias("closing_stock_qty"))
+
+
+# Named measures with the signature (fact, dims, by, where).  Each returns the `by` columns and one value.
+def _named(name: str):
+    def measure(fact: DataFrame, dims: Dimensions, by: list[str] | tuple = (), where: dict | None = None) -> DataFrame:
+        return delivery_measures(fact, dims, list(by), [name], where)
+
+    measure.__name__ = name
+    measure.__doc__ = f"The `{name}` measure per `by` group, after `where` filters."
+    return measure
+
+
+po_lines_measure = _named("po_lines")
+order_value_measure = _named("order_value")
+received_value_measure = _named("received_value")
+delivered_lines_measure = _named("delivered_lines")
+otif_rate_measure = _named("otif_rate")
+on_time_rate_measure = _named("on_time_rate")
+in_full_rate_measure = _named("in_full_rate")
+avg_lead_time_measure = _named("avg_lead_time")
+
+
+def otif_change_pts(fact: DataFrame, dims: Dimensions, by: list[str] | tuple = (),
+                    where: dict | None = None) -> DataFrame:
+    """(OTIF rate - prior-year OTIF rate) * 100 per group; NULL if either side is blank."""
+    return otif_with_prior_year(fact, dims, list(by), where).select(*by, "otif_change_pts")
+
+
+def supplier_otif_rank(fact: DataFrame, dims: Dimensions, by: list[str] | tuple = (),
+                       where: dict | None = None) -> DataFrame:
+    """Dense rank of OTIF rate among the suppliers with lines in each cell, 1 = worst.
+
+    A supplier without deliveries ranks as a rate of 0.  Ranks are compared
+    within the groups of the other `by` attributes, and are blank unless `by`
+    holds `supplier_code`.
+    """
+    by = list(by)
+    rates = delivery_measures(fact, dims, by, ["otif_rate"], where)
+    if "supplier_code" not in by:
+        return rates.select(*by, F.lit(None).cast("int").alias("supplier_otif_rank"))
+    others = [c for c in by if c != "supplier_code"]
+    return rank_within(rates, others, "otif_rate", "supplier_otif_rank").select(*by, "supplier_otif_rank")
+
+
+def closing_stock_qty(fact: DataFrame, dims: Dimensions, by: list[str] | tuple = (),
+                      where: dict | None = None) -> DataFrame:
+    """Closing quantity at each group's latest month present (semi-additive)."""
+    by = list(by)
+    star = _filter(inventory_star(fact, dims, [*by, *(where or {})]), where).withColumn("_all", F.lit(1))
+    out = semi_additive_closing(star, [*by, "_all"], "closing_qty", "closing_stock_qty")
+    return out.select(*by, "year_month", F.col("closing_stock_qty").cast("long"))
+
+
+def closing_stock_value(fact: DataFrame, dims: Dimensions, by: list[str] | tuple = (),
+                        where: dict | None = None) -> DataFrame:
+    """Closing value at each group's latest month present (semi-additive)."""
+    by = list(by)
+    star = _filter(inventory_star(fact, dims, [*by, *(where or {})]), where).withColumn("_all", F.lit(1))
+    out = semi_additive_closing(star, [*by, "_all"], "closing_value", "closing_stock_value")
+    return out.select(*by, "year_month", F.col("closing_stock_value").cast("decimal(38,2)"))
+
+
+def qty_received(fact: DataFrame, dims: Dimensions, by: list[str] | tuple = (),
+                 where: dict | None = None) -> DataFrame:
+    """Units received per group."""
+    by = list(by)
+    star = _filter(inventory_star(fact, dims, [*by, *(where or {})]), where)
+    return star.groupBy(*by).agg(F.sum("qty_in").cast("long").alias("qty_received"))
+
+
+def qty_issued(fact: DataFrame, dims: Dimensions, by: list[str] | tuple = (),
+               where: dict | None = None) -> DataFrame:
+    """Units issued per group."""
+    by = list(by)
+    star = _filter(inventory_star(fact, dims, [*by, *(where or {})]), where)
+    return star.groupBy(*by).agg(F.sum("qty_out").cast("long").alias("qty_issued"))

@@ -24,6 +24,15 @@ from supplyspark.operators import first_matching, mark_first_copies
 REASONS = ["duplicate_receipt_id", "non_positive_qty", "unknown_po_line", "other"]
 
 
+
+def copy_order() -> list:
+    """Order of the copies of one receipt id: load time, then the raw values (NULLs last)."""
+    return [
+        F.col("_ingested_at"), F.col("receipt_ts"), F.col("po_ref.number"), F.col("po_ref.line"),
+        F.col("qty"), F.col("warehouse"), F.col("receipt_id"), F.col("_source_file"),
+    ]
+
+
 def typed_receipts(raw: DataFrame) -> DataFrame:
     """Raw receipt columns plus their typed readings (NULL where missing or unparseable)."""
     return raw.select(
@@ -43,12 +52,7 @@ def classify_receipts(raw: DataFrame, purchase_orders: DataFrame) -> DataFrame:
     key set is de-duplicated before the join so that repeated PO lines never
     multiply receipts; adaptive execution broadcasts it when it is small.
     """
-    typed = typed_receipts(raw)
-    order = [
-        F.col("_ingested_at"), F.col("receipt_ts"), F.col("po_ref.number"), F.col("po_ref.line"),
-        F.col("qty"), F.col("warehouse"), F.col("receipt_id"), F.col("_source_file"),
-    ]
-    deduped = mark_first_copies(typed, F.col("_id"), order, flag="_is_first")
+    deduped = dedupe_receipts(raw)
     po_keys = (
         purchase_orders.select(F.col("po_number").alias("_po_number"), F.col("po_line").alias("_po_line"))
         .where(F.col("_po_number").isNotNull() & F.col("_po_line").isNotNull())
@@ -92,3 +96,19 @@ def quarantined_receipts(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select(
         "receipt_id", "receipt_ts", F.col("po_ref.number").alias("po_number"), "qty", "reason",
     )
+
+
+def dedupe_receipts(raw: DataFrame) -> DataFrame:
+    """Raw receipts with `_is_first`: true for the first copy of each trimmed receipt id."""
+    typed = typed_receipts(raw)
+    return mark_first_copies(typed, F.col("_id"), copy_order(), flag="_is_first")
+
+
+def valid_receipts(raw: DataFrame, purchase_orders: DataFrame) -> DataFrame:
+    """Accepted receipts: first copy, positive quantity, known PO line, parseable values."""
+    return accepted_receipts(classify_receipts(raw, purchase_orders))
+
+
+def quarantine_receipts(raw: DataFrame, purchase_orders: DataFrame) -> DataFrame:
+    """Rejected receipts with their raw values and the first reason that applies."""
+    return quarantined_receipts(classify_receipts(raw, purchase_orders))

@@ -134,3 +134,20 @@ def test_checks_pass_and_invariants_hold(spark, m):
     assert {r["failures"] for r in quality.quality_gate(spark, report).collect()} == {0}
     audit = quality.audit_invariants(m.silver_goods_receipts, m.fact_po_line, m.fact_inventory_monthly)
     assert {r["violations"] for r in audit.collect()} == {0}
+
+
+def test_named_measures(m):
+    d = m.dimensions
+    assert measures.po_lines_measure(m.fact_po_line, d).first()[0] == 5
+    assert measures.otif_rate_measure(m.fact_po_line, d, ["supplier_code"], {"supplier_code": "SUP-B"}).first()[1] == 0.5
+    ranks = {r[0]: r[1] for r in measures.supplier_otif_rank(m.fact_po_line, d, ["supplier_code"]).collect()}
+    assert ranks == {"SUP-A": 2, "SUP-B": 2, "SUP-C": 1}
+    assert measures.supplier_otif_rank(m.fact_po_line, d, ["year"]).where("supplier_otif_rank IS NOT NULL").count() == 0
+    change = {r[0]: r[1] for r in measures.otif_change_pts(m.fact_po_line, d, ["year"]).collect()}
+    assert change[2025] == pytest.approx(66.6667, abs=1e-3) and change[2024] is None
+    inv = m.fact_inventory_monthly
+    assert tuple(measures.closing_stock_qty(inv, d).first()) == (202501, 12)
+    assert tuple(measures.closing_stock_value(inv, d).first()) == (202501, D("120.00"))
+    assert measures.qty_received(inv, d).first()[0] == 131 and measures.qty_issued(inv, d).first()[0] == 54
+    by_wh = {r[0]: r[1] for r in measures.qty_issued(inv, d, ["warehouse_code"]).collect()}
+    assert by_wh == {"WH-N": 34, "WH-S": 20}
