@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from supplyspark.plans import analysis, forecast, jobs, measures, quality, reports, risk, stock_close, valuation
 from supplyspark.plans.layers import Lakehouse
 from supplyspark.schemas import GOLD
-from supplyspark.session import scratch_folder
+from supplyspark.session import checkpoint_root, scratch_folder
 from supplyspark.sources.sinks import compact_table
 
 
@@ -337,7 +337,10 @@ def receipt_running_totals(spark: SparkSession, folder: str) -> DataFrame:
 def dense_monthly_stock(spark: SparkSession, folder: str) -> DataFrame:
     """Dense monthly balances up to the newest month in the inventory fact (read first, one value)."""
     m = _model(spark, folder)
-    inventory = m.fact_inventory_monthly
+    # The newest month is read before the expansion; materialising the fact once keeps that read
+    # from building the whole inventory twice.
+    checkpoint_root(spark)
+    inventory = m.fact_inventory_monthly.checkpoint(eager=True)
     last = inventory.agg(F.max("year_month")).first()[0]
     if last is None:
         return analysis.dense_monthly_stock(inventory, 0).limit(0)
