@@ -212,13 +212,36 @@ def semi_additive_closing(star: DataFrame, by: list[str], column: str, name: str
 def rank_within(df: DataFrame, groups: list[str], value: str, name: str) -> DataFrame:
     """Dense ascending rank of `value` within each group, a NULL value ranking as 0 (worst).
 
-    The window runs over already-aggregated rows (one per member of a group,
-    e.g. per supplier and fiscal year), never over raw fact rows.
+    Equal values share a rank and the next rank follows without gaps.  The
+    distinct (group, value) pairs are numbered in one global order with the
+    range-partitioned numbering, and a value's rank is its number minus its
+    group's first number, plus one; no window holds a whole group, however
+    many members it has.
     """
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(*groups).orderBy(F.coalesce(F.col(value), F.lit(0.0)))
-    return df.withColumn(name, F.dense_rank().over(w).cast("int"))
+    from supplyspark.operators import number_rows
+
+    keyed = df.withColumn("_rank_value", F.coalesce(F.col(value).cast("double"), F.lit(0.0)))
+    values = keyed.select(*groups, "_rank_value").distinct()
+    order = [F.col(g).asc_nulls_last() for g in groups] + [F.col("_rank_value").asc()]
+    numbered = number_rows(values, order, "_idx")
+    if groups:
+        starts = numbered.groupBy(*groups).agg(F.min("_idx").alias("_start"))
+        numbered = _join_null_safe(numbered, starts, groups)
+    else:
+        numbered = numbered.withColumn("_start", F.lit(1).cast("long"))
+    ranks = numbered.select(*groups, "_rank_value", (F.col("_idx") - F.col("_start") + 1).cast("int").alias(name))
+    return _join_null_safe(keyed, ranks, [*groups, "_rank_value"]).drop("_rank_value")
+
+
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on `keys` where NULL equals NULL, keeping one copy of each key column."""
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                     *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        cond = c if cond is None else cond & c
+    return left.join(r, cond).drop(*[f"_r_{k}" for k in keys])
 
 
 def inventory_slice(fact: DataFrame, dims: Dimensions, by: list[str],
