@@ -1,0 +1,3 @@
+SELECT i.item_code, w.warehouse_code, CAST(sum(f.qty_in - f.qty_out) AS BIGINT) AS closing_qty
+FROM fact_inventory_monthly AS f JOIN dim_item AS i USING (item_key) JOIN dim_warehouse AS w USING (warehouse_key)
+GROUP BY i.item_code, w.warehouse_code

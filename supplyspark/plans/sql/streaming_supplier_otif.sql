@@ -1,0 +1,5 @@
+SELECT supplier_code, CAST(count(*) AS BIGINT) AS delivered_lines,
+       CAST(((2000 * sum(is_otif) + count(*)) // (2 * count(*))) / 10 AS DECIMAL(5, 1)) AS otif_pct,
+       CAST(((2000 * sum(is_on_time) + count(*)) // (2 * count(*))) / 10 AS DECIMAL(5, 1)) AS on_time_pct,
+       CAST(((2000 * sum(is_in_full) + count(*)) // (2 * count(*))) / 10 AS DECIMAL(5, 1)) AS in_full_pct
+FROM delivered GROUP BY supplier_code
