@@ -7,7 +7,6 @@ a local session without that setting gets a private temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -54,7 +53,3 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def local_path(path: str) -> str:
     """File-system path for a `file:` URI, for the few steps that talk to the local disk."""
     return path[len("file:"):] if path.startswith("file:") else path
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:") or os.path.isabs(path)
