@@ -1,4 +1,4 @@
-"""Independent DuckDB statements of what each query returns, used as tests.
+"""Independent DuckDB statements of what each query returns, used to test the Spark queries.
 
 `plans/sql/model.sql` states the silver and gold model as common table
 expressions over the six landed tables (registered as views under their
@@ -14,7 +14,7 @@ def _text(name: str) -> str:
     return resources.files("supplyspark.plans").joinpath("sql", name).read_text(encoding="utf-8")
 
 
-def oracle(name: str) -> str:
+def statement(name: str) -> str:
     """Full DuckDB statement for one query."""
     model = _text("model.sql").split("\n", 2)[2].rstrip()
     own = _text(f"{name}.sql").strip()
@@ -23,10 +23,10 @@ def oracle(name: str) -> str:
     return f"WITH {model}\n{own}"
 
 
-def oracle_names() -> list[str]:
+def statement_names() -> list[str]:
     folder = resources.files("supplyspark.plans").joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql") and p.name != "model.sql")
 
 
-def all_oracles() -> dict[str, str]:
-    return {name: oracle(name) for name in oracle_names()}
+def all_statements() -> dict[str, str]:
+    return {name: statement(name) for name in statement_names()}
