@@ -132,15 +132,20 @@ def total_order_value(spark: SparkSession, folder: str) -> DataFrame:
     return reports.total_order_value(_model(spark, folder).fact_po_line)
 
 
+def _shared(spark: SparkSession, folder: str) -> Lakehouse:
+    """The model with receipts and both facts materialised, for reports that read them many times."""
+    return _model(spark, folder).materialize("classified_receipts", "fact_po_line", "fact_inventory_monthly")
+
+
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
-    m = _model(spark, folder)
+    m = _shared(spark, folder)
     return reports.kpi_summary(m.fact_po_line, m.dim_supplier, m.fact_inventory_monthly,
                                m.silver_receipts_quarantine, m.bronze.goods_receipts, m.silver_goods_receipts)
 
 
 # Quality
 def dq_check_report(spark: SparkSession, folder: str) -> DataFrame:
-    m = _model(spark, folder)
+    m = _shared(spark, folder)
     return quality.check_report(m.bronze.goods_receipts, m.silver_goods_receipts, m.silver_receipts_quarantine,
                                 m.silver_purchase_orders, m.fact_po_line, m.silver_warehouses)
 
@@ -150,7 +155,7 @@ def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_invariants(spark: SparkSession, folder: str) -> DataFrame:
-    m = _model(spark, folder)
+    m = _shared(spark, folder)
     return quality.audit_invariants(m.silver_goods_receipts, m.fact_po_line, m.fact_inventory_monthly)
 
 
@@ -356,7 +361,7 @@ def monthly_stock_close(spark: SparkSession, folder: str) -> DataFrame:
 
 # Build jobs, writing under the shared checkpoint folder
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    m = _model(spark, folder)
+    m = _shared(spark, folder)
     return jobs.row_counts(spark, {**m.bronze.tables(), **m.silver_tables(), **m.gold_tables()})
 
 

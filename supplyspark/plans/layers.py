@@ -37,6 +37,20 @@ class Lakehouse:
         """Model over the landed Parquet tables in `folder`."""
         return cls(spark, read_landed(spark, folder), **kwargs)
 
+    def materialize(self, *names: str) -> "Lakehouse":
+        """Write the named tables once to the shared checkpoint folder and read them from there.
+
+        For reports that use a table in several branches of one plan: each
+        branch would otherwise rebuild it.  Later tables built from a
+        materialised one read the written copy.
+        """
+        from supplyspark.session import checkpoint_root
+
+        checkpoint_root(self.spark)
+        for name in names:
+            self.__dict__[name] = getattr(self, name).checkpoint(eager=True)
+        return self
+
     # Silver
     @cached_property
     def silver_items(self) -> DataFrame:
