@@ -132,9 +132,10 @@ def total_order_value(spark: SparkSession, folder: str) -> DataFrame:
     return reports.total_order_value(_model(spark, folder).fact_po_line)
 
 
-def _shared(spark: SparkSession, folder: str) -> Lakehouse:
-    """The model with receipts and both facts materialised, for reports that read them many times."""
-    return _model(spark, folder).materialize("classified_receipts", "fact_po_line", "fact_inventory_monthly")
+def _shared(spark: SparkSession, folder: str, *tables: str) -> Lakehouse:
+    """The model with the named tables materialised, for reports that read them in several branches."""
+    return _model(spark, folder).materialize(*(tables or ("classified_receipts", "fact_po_line",
+                                                          "fact_inventory_monthly")))
 
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,7 +146,7 @@ def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 # Quality
 def dq_check_report(spark: SparkSession, folder: str) -> DataFrame:
-    m = _shared(spark, folder)
+    m = _shared(spark, folder, "classified_receipts", "fact_po_line")
     return quality.check_report(m.bronze.goods_receipts, m.silver_goods_receipts, m.silver_receipts_quarantine,
                                 m.silver_purchase_orders, m.fact_po_line, m.silver_warehouses)
 
