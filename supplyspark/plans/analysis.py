@@ -84,13 +84,16 @@ def approx_distinct_items(fact: DataFrame, suppliers: DataFrame, lg_config_k: in
 def sampled_otif(fact: DataFrame, calendar: DataFrame, fraction: float = 0.05, seed: int = 20240401) -> DataFrame:
     """OTIF per fiscal year estimated from a Bernoulli sample of delivered lines.
 
-    Every delivered line is kept independently with probability `fraction`
-    (fixed seed, so reruns agree).  Fiscal years whose lines all fall out of
+    Every delivered line is kept independently with probability `fraction`:
+    the draw is a hash of the seed and the line's key, so reruns agree on any
+    cluster layout or partitioning.  Fiscal years whose lines all fall out of
     the sample still appear, with 0 sampled lines and a NULL estimate.
     """
     lines = delivered(fact).join(F.broadcast(calendar.select(F.col("date").alias("order_date"), "fiscal_year")),
                                  "order_date")
-    kept = F.rand(seed) < F.lit(fraction)
+    buckets = 1 << 30
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.col("po_number"), F.col("po_line")), F.lit(buckets))
+    kept = draw < F.lit(int(fraction * buckets))
     return lines.withColumn("_kept", kept).groupBy("fiscal_year").agg(
         F.count(F.when(F.col("_kept"), 1)).cast("long").alias("sampled_lines"),
         F.avg(F.when(F.col("_kept"), F.col("is_otif"))).cast("double").alias("otif_rate_estimate"),
