@@ -1,0 +1,29 @@
+"""Expand (row, count) pairs back into `count` identical rows, spread over tasks.
+
+A single row with a very large count would otherwise be exploded by one
+task.  Counts above `chunk` are first split into chunks of at most `chunk`
+copies, which are redistributed before each chunk is exploded.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+CHUNK = 1 << 16
+
+
+def expand_counts(df: DataFrame, count: str, chunk: int = CHUNK) -> DataFrame:
+    """Repeat each row `count` times (rows with count <= 0 vanish); `count` is dropped."""
+    columns = [c for c in df.columns if c != count]
+    small = df.where((F.col(count) > 0) & (F.col(count) <= chunk)).select(
+        *columns, F.explode(F.array_repeat(F.lit(1), F.col(count).cast("int"))).alias("_one"))
+    large = df.where(F.col(count) > chunk)
+    pieces = large.select(
+        *columns, F.col(count),
+        F.explode(F.sequence(F.lit(0), F.floor((F.col(count) - 1) / chunk).cast("long"))).alias("_piece"))
+    sized = pieces.select(
+        *columns, F.least(F.lit(chunk), F.col(count) - F.col("_piece") * chunk).cast("int").alias("_size"))
+    spread = sized.repartition(F.xxhash64(*[F.col(c) for c in columns], F.col("_size"), F.rand(7)))
+    large_rows = spread.select(*columns, F.explode(F.array_repeat(F.lit(1), F.col("_size"))).alias("_one"))
+    return small.unionByName(large_rows).drop("_one")

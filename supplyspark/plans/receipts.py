@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from supplyspark.functions import code, local_timestamp, trim_spaces, whole_int
 from supplyspark.operators import first_matching, mark_first_copies
+from supplyspark.operators.expand import expand_counts
+from supplyspark.operators.first_copy import nulls_last
 
 REASONS = ["duplicate_receipt_id", "non_positive_qty", "unknown_po_line", "other"]
 
@@ -48,25 +50,45 @@ def typed_receipts(raw: DataFrame) -> DataFrame:
 def classify_receipts(raw: DataFrame, purchase_orders: DataFrame) -> DataFrame:
     """Every raw receipt with its typed values and `reason` (NULL = accepted).
 
-    `raw` is the bronze receipt table; `purchase_orders` is silver.  The PO
-    key set is de-duplicated before the join so that repeated PO lines never
-    multiply receipts; adaptive execution broadcasts it when it is small.
+    `raw` is the bronze receipt table; `purchase_orders` is silver.  Exact
+    copies are first counted per distinct raw row (a hash aggregate that
+    collapses them map-side); each id's first copy is the distinct row with
+    the smallest ordering tuple; reasons are decided per distinct row and the
+    counts are expanded back into rows.  Nothing depends on the input's row
+    order or partitioning.  The PO key set is de-duplicated before its join,
+    so repeated PO lines never multiply receipts.
     """
-    deduped = dedupe_receipts(raw)
+    raw_columns = ["receipt_id", "receipt_ts", "warehouse", "po_ref", "qty", "_ingested_at", "_source_file"]
+    distinct = typed_receipts(raw.groupBy(*raw_columns).agg(F.count(F.lit(1)).alias("_copies")))
+    order = F.struct(*[x for c in copy_order() for x in nulls_last(c)]).alias("_order")
+    ordered = distinct.withColumn("_order", order)
+    firsts = (ordered.where(F.col("_id").isNotNull()).groupBy("_id").agg(F.min("_order").alias("_order"))
+              .select("_order", F.lit(True).alias("_first_version")))
     po_keys = (
         purchase_orders.select(F.col("po_number").alias("_po_number"), F.col("po_line").alias("_po_line"))
         .where(F.col("_po_number").isNotNull() & F.col("_po_line").isNotNull())
         .distinct()
         .withColumn("_po_known", F.lit(True))
     )
-    joined = deduped.join(po_keys, ["_po_number", "_po_line"], "left")
-    reason = first_matching([
-        ("duplicate_receipt_id", F.col("_is_first") == F.lit(False)),
+    joined = ordered.join(firsts, "_order", "left").join(po_keys, ["_po_number", "_po_line"], "left")
+    own_reason = first_matching([
         ("non_positive_qty", F.col("_qty") <= 0),
         ("unknown_po_line", F.col("_po_known").isNull()),
         ("other", F.col("_id").isNull() | F.col("_ts").isNull() | F.col("_qty").isNull()),
     ])
-    return joined.withColumn("reason", reason)
+    first_version = F.coalesce(F.col("_first_version"), F.lit(False))
+    # Per distinct row: the first copy of an id's first version keeps its own reason; every other
+    # copy of an id is a duplicate; rows without an id are each classified on their own.
+    outcomes = F.when(F.col("_id").isNull(), F.array(F.struct(own_reason.alias("reason"), F.col("_copies").alias("n")))) \
+        .when(first_version, F.array(F.struct(own_reason.alias("reason"), F.lit(1).cast("long").alias("n")),
+                                     F.struct(F.lit("duplicate_receipt_id").alias("reason"),
+                                              (F.col("_copies") - 1).alias("n")))) \
+        .otherwise(F.array(F.struct(F.lit("duplicate_receipt_id").alias("reason"), F.col("_copies").alias("n"))))
+    per_reason = joined.select(*raw_columns, "_id", "_ts", "_qty", "_po_number", "_po_line", "_po_known",
+                               F.explode(outcomes).alias("_outcome"))
+    counted = per_reason.select("*", F.col("_outcome.reason").alias("reason"),
+                                F.col("_outcome.n").alias("_n")).drop("_outcome")
+    return expand_counts(counted, "_n")
 
 
 def receipt_classification(classified: DataFrame) -> DataFrame:
@@ -99,9 +121,9 @@ def quarantined_receipts(classified: DataFrame) -> DataFrame:
 
 
 def dedupe_receipts(raw: DataFrame) -> DataFrame:
-    """Raw receipts with `_is_first`: true for the first copy of each trimmed receipt id."""
-    typed = typed_receipts(raw)
-    return mark_first_copies(typed, F.col("_id"), copy_order(), flag="_is_first")
+    """Typed raw receipts with `_is_first`: true for one copy of each trimmed receipt id's first
+    version, false for its other copies, NULL where the id is missing."""
+    return mark_first_copies(typed_receipts(raw), F.col("_id"), copy_order(), flag="_is_first")
 
 
 def valid_receipts(raw: DataFrame, purchase_orders: DataFrame) -> DataFrame:

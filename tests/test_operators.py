@@ -53,3 +53,22 @@ def test_first_matching_rule_wins_and_null_is_false(spark):
     df = spark.createDataFrame([(1, None), (0, 5), (None, None)], "a int, b int")
     label = first_matching([("A", F.col("a") == 1), ("B", F.col("b") > 1)])
     assert [r[0] for r in df.select(label).collect()] == ["A", "B", None]
+
+
+def test_expand_counts_spreads_large_counts(spark):
+    from supplyspark.operators.expand import expand_counts
+
+    df = spark.createDataFrame([("a", 3), ("b", 0), ("c", 23), (None, 1)], "k string, n long")
+    got = expand_counts(df, "n", chunk=5)
+    assert sorted((r["k"] or "") for r in got.collect()) == sorted(["a"] * 3 + ["c"] * 23 + [""])
+    assert got.columns == ["k"]
+
+
+def test_first_copies_ignore_input_order(spark):
+    rows = [("a", 1, "x"), ("a", 1, "x"), ("a", 0, "y"), ("b", 5, "z"), (None, 2, "q")] * 3
+    one = spark.createDataFrame(rows, "id string, t int, v string")
+    two = spark.createDataFrame(list(reversed(rows)), "id string, t int, v string").repartition(4)
+    flags = [sorted((tuple(r) for r in mark_first_copies(d, F.col("id"), [F.col("t")], flag="f").collect()),
+                    key=lambda t: tuple(str(x) for x in t)) for d in (one, two)]
+    assert flags[0] == flags[1]
+    assert sum(1 for r in flags[0] if r[3] is True) == 2
