@@ -23,7 +23,8 @@ def expand_counts(df: DataFrame, count: str, chunk: int = CHUNK) -> DataFrame:
         *columns, F.col(count),
         F.explode(F.sequence(F.lit(0), F.floor((F.col(count) - 1) / chunk).cast("long"))).alias("_piece"))
     sized = pieces.select(
-        *columns, F.least(F.lit(chunk), F.col(count) - F.col("_piece") * chunk).cast("int").alias("_size"))
-    spread = sized.repartition(F.xxhash64(*[F.col(c) for c in columns], F.col("_size"), F.rand(7)))
+        *columns, "_piece", F.least(F.lit(chunk), F.col(count) - F.col("_piece") * chunk).cast("int").alias("_size"))
+    # Chunks of one row differ only in their index, which the hash includes, so they spread evenly.
+    spread = sized.repartition(F.xxhash64(*[F.col(c) for c in columns], F.col("_piece")))
     large_rows = spread.select(*columns, F.explode(F.array_repeat(F.lit(1), F.col("_size"))).alias("_one"))
     return small.unionByName(large_rows).drop("_one")
