@@ -1,12 +1,15 @@
 """Keep-first de-duplication that does not funnel a hot key into one task.
 
 The usual `row_number() over (partition by key order by ...)` sends every
-copy of a key to one task.  Here exact copies are first counted per distinct
-row (a hash aggregate, partial on the map side, so a group of identical
-copies collapses before the shuffle); each key's first distinct row is the
-one with the smallest ordering tuple (another aggregate); and the counts are
-expanded back into rows, large counts in chunks spread over tasks.  The
-result does not depend on the input's row order or partitioning.
+copy of a key to one task.  Here copies are counted per key with a hash
+aggregate (partial on the map side, so a hot key collapses before the
+shuffle); a row whose key occurs once is its own first copy.  Only rows of
+repeated keys go on to find the smallest ordering tuple per key, again with
+an aggregate, and are matched back by a unique row tag, which spreads evenly.
+
+The input is materialised once with a reliable checkpoint before it is
+tagged, so every use of the tag sees the same rows in the same partitions,
+whatever the input's order or partitioning, also after a task is retried.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplyspark.operators.expand import expand_counts
+from supplyspark.session import checkpoint_root
 
 
 def nulls_last(c: Column) -> list[Column]:
@@ -22,28 +25,32 @@ def nulls_last(c: Column) -> list[Column]:
     return [c.isNull(), c]
 
 
-def mark_first_copies(df: DataFrame, key: Column, order: list[Column], flag: str = "is_first") -> DataFrame:
-    """Add boolean `flag`: true for exactly one first row of each non-NULL `key` in `order` (NULLs last).
+def mark_first_copies(df: DataFrame, key: Column, order: list[Column], flag: str = "is_first",
+                      tag: str = "_row_tag") -> DataFrame:
+    """Add boolean `flag`: true for the first row of each non-NULL `key` in `order` (NULLs last).
 
-    Rows tied on `order` are ordered by their remaining columns; among fully
-    identical rows one is first and the others are not.  Rows whose key is
-    NULL have a NULL flag: they have no copies to compare.
+    Rows whose key is NULL have a NULL flag: they have no copies to compare.
+    Ties in `order` are broken by the row tag, so exactly one row per key is
+    first; tied rows are identical in `order`, so which of them is first does
+    not change the result's rows.
     """
-    columns = df.columns
-    grouped = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    tie_break = [F.col(c) for c in columns]
-    ranked = grouped.withColumn("_copy_key", key).withColumn(
-        "_order", F.struct(*[x for c in [*order, *tie_break] for x in nulls_last(c)]))
-    firsts = (ranked.where(F.col("_copy_key").isNotNull()).groupBy("_copy_key")
-              .agg(F.min("_order").alias("_order")).select("_order", F.lit(True).alias("_first_version")))
-    joined = ranked.join(firsts, "_order", "left")
-    outcomes = (
-        F.when(F.col("_copy_key").isNull(),
-               F.array(F.struct(F.lit(None).cast("boolean").alias("f"), F.col("_copies").alias("n"))))
-        .when(F.coalesce(F.col("_first_version"), F.lit(False)),
-              F.array(F.struct(F.lit(True).alias("f"), F.lit(1).cast("long").alias("n")),
-                      F.struct(F.lit(False).alias("f"), (F.col("_copies") - 1).alias("n"))))
-        .otherwise(F.array(F.struct(F.lit(False).alias("f"), F.col("_copies").alias("n"))))
+    fields = []
+    for i, c in enumerate(order):
+        fields += [x.alias(f"o{i}_{j}") for j, x in enumerate(nulls_last(c))]
+    checkpoint_root(df.sparkSession)
+    stable = df.checkpoint(eager=True)
+    tagged = stable.withColumn(tag, F.monotonically_increasing_id()).withColumn("_copy_key", key)
+    copies = (tagged.where(F.col("_copy_key").isNotNull()).groupBy("_copy_key")
+              .agg(F.count(F.lit(1)).alias("_copies")))
+    counted = tagged.join(copies, "_copy_key", "left")
+    repeated = counted.where(F.col("_copies") > 1)
+    firsts = (
+        repeated.groupBy("_copy_key")
+        .agg(F.min(F.struct(*fields, F.col(tag).alias("tag"))).alias("_first"))
+        .select(F.col("_first.tag").alias(tag), F.lit(True).alias("_first_hit"))
     )
-    exploded = joined.select(*columns, F.explode(outcomes).alias("_o"))
-    return expand_counts(exploded.select(*columns, F.col("_o.f").alias(flag), F.col("_o.n").alias("_n")), "_n")
+    resolved = counted.join(firsts, tag, "left")
+    is_first = (F.when(F.col("_copy_key").isNull(), F.lit(None).cast("boolean"))
+                .when(F.col("_copies") == 1, F.lit(True))
+                .otherwise(F.coalesce(F.col("_first_hit"), F.lit(False))))
+    return resolved.withColumn(flag, is_first).drop("_first_hit", "_copy_key", "_copies", tag)

@@ -55,15 +55,6 @@ def test_first_matching_rule_wins_and_null_is_false(spark):
     assert [r[0] for r in df.select(label).collect()] == ["A", "B", None]
 
 
-def test_expand_counts_spreads_large_counts(spark):
-    from supplyspark.operators.expand import expand_counts
-
-    df = spark.createDataFrame([("a", 3), ("b", 0), ("c", 23), (None, 1)], "k string, n long")
-    got = expand_counts(df, "n", chunk=5)
-    assert sorted((r["k"] or "") for r in got.collect()) == sorted(["a"] * 3 + ["c"] * 23 + [""])
-    assert got.columns == ["k"]
-
-
 def test_first_copies_ignore_input_order(spark):
     rows = [("a", 1, "x"), ("a", 1, "x"), ("a", 0, "y"), ("b", 5, "z"), (None, 2, "q")] * 3
     one = spark.createDataFrame(rows, "id string, t int, v string")
