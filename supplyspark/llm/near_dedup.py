@@ -29,6 +29,8 @@ from supplyspark.llm.components import connected_components
 from supplyspark.llm.text import bind, lower_ascii, words
 from supplyspark.session import checkpoint_root
 
+FOLLOWING = 3  # hashes after a list's own by which the list is ordered
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -71,64 +73,74 @@ def find_near_copies(documents: DataFrame, similarity: Similarity = Similarity()
     hashed = texts.select("doc_id", shingle_hashes(F.col("text"), similarity.words).alias("set"))
     sketches = hashed.select("doc_id", F.size("set").cast("long").alias("n_shingles"), F.xxhash64("set").alias("set_id"),
                              F.xxhash64(F.lit("again"), "set").alias("set_check"),
-                             F.slice("set", 1, similarity.sketch).alias("sketch")).checkpoint()
+                             F.slice("set", 1, similarity.lists + FOLLOWING).alias("smallest"),
+                             F.transform(F.slice("set", 1, similarity.sketch), lambda h: F.shiftright(h, 32).cast("int"))
+                             .alias("sketch")).checkpoint()
     same = ["set_id", "set_check", "n_shingles"]
-    distinct = sketches.where("n_shingles > 0").groupBy(*same).agg(F.min(F.struct("doc_id", "sketch")).alias("first")).select(
-        *same, F.col("first.doc_id").alias("first_id"), F.col("first.sketch").alias("sketch")).checkpoint()
-    pairs = estimated_pairs(distinct.select(F.col("first_id").alias("doc_id"), "n_shingles", "sketch"), similarity).checkpoint()
+    distinct = sketches.where("n_shingles > 0").groupBy(*same).agg(
+        F.min(F.struct("doc_id", "smallest", "sketch")).alias("first")).select(*same, "first.*").checkpoint()
+    pairs = estimated_pairs(distinct.select("doc_id", "n_shingles", "smallest", "sketch"), similarity).checkpoint()
     groups = _linked_groups(pairs, texts, similarity)
-    members = distinct.select(*same, "first_id").join(groups, F.col("first_id") == F.col("node"), "left").select(
-        *same, F.coalesce("component", "first_id").alias("group_id"))
+    members = distinct.select(*same, "doc_id").join(groups, F.col("doc_id") == F.col("node"), "left").select(
+        *same, F.coalesce("component", "doc_id").alias("group_id"))
     grouped = sketches.select("doc_id", *same).join(members, same, "left")
     component = F.coalesce("group_id", "doc_id")
     return grouped.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
 
 
 def estimated_pairs(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs (a, b, estimate) of `sketches` (doc_id, n_shingles, sketch) that may be similar enough."""
-    entry = F.posexplode(F.slice("sketch", 1, similarity.lists)).alias("at", "value")
-    following = [F.try_element_at("sketch", F.col("at") + 2 + i).alias(f"next{i}") for i in range(3)]
-    order = ["value", *(f"next{i}" for i in range(3)), "doc_id"]
-    lists = sketches.select("doc_id", "sketch", entry).select("value", *following, "doc_id")
-    met = (lists.repartitionByRange(*order).sortWithinPartitions(*order).select("value", "doc_id")
-           .mapInArrow(_neighbours(similarity.neighbours), "a long, b long").distinct())
+    """Pairs (a, b, estimate) of documents that may be similar enough.
+
+    `sketches` has doc_id, n_shingles, smallest (the first hashes, for the lists)
+    and sketch (upper halves of all retained hashes, for the estimate).
+    """
+    entry = F.posexplode(F.slice("smallest", 1, similarity.lists)).alias("at", "value")
+    following = [F.try_element_at("smallest", F.col("at") + 2 + i).alias(f"next{i}") for i in range(FOLLOWING)]
+    order = ["value", *(f"next{i}" for i in range(FOLLOWING)), "doc_id"]
+    lists = sketches.select("doc_id", "n_shingles", "smallest", entry).select("value", *following, "doc_id", "n_shingles")
+    met = (lists.repartitionByRange(*order).sortWithinPartitions(*order).select("value", "doc_id", "n_shingles")
+           .mapInArrow(_neighbours(similarity), "a long, b long").distinct())
     near = _similar(met, sketches, similarity).checkpoint()
     weights = (near.select(F.explode(F.array("a", "b")).alias("doc_id"), "estimate")
                .groupBy("doc_id").agg(F.sum("estimate").alias("weight")))
-    centres = (lists.select("value", "doc_id").join(weights, "doc_id").groupBy("value")
-               .agg(F.max(F.struct("weight", "doc_id")).alias("top")).select("value", F.col("top.doc_id").alias("centre")))
-    central = lists.select("value", "doc_id").join(centres, "value").where("doc_id != centre").select(
+    centres = (lists.select("value", "doc_id", "n_shingles").join(weights, "doc_id").groupBy("value")
+               .agg(F.max(F.struct("weight", "doc_id", "n_shingles")).alias("top"))
+               .select("value", F.col("top.doc_id").alias("centre"), F.col("top.n_shingles").alias("n_centre")))
+    fits = 100 * F.least("n_shingles", "n_centre") >= similarity.percent * F.greatest("n_shingles", "n_centre")
+    central = lists.select("value", "doc_id", "n_shingles").join(centres, "value").where(fits & (F.col("doc_id") != F.col("centre"))).select(
         F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
     return near.union(_similar(central.join(near, ["a", "b"], "left_anti"), sketches, similarity))
 
 
 def _similar(pairs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs (a, b) whose sizes and union sketch allow for a link, with the estimate."""
-    side = lambda name: sketches.select(F.col("doc_id").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}"))
+    """The pairs (a, b) whose union sketch allows for a link, with the estimate."""
+    side = lambda name: sketches.select(F.col("doc_id").alias(name), F.col("sketch").alias(f"sketch_{name}"))
     least = similarity.percent / 100
     union = F.slice(F.sort_array(F.array_union("sketch_a", "sketch_b")), 1, similarity.sketch)
     estimate = bind(union, lambda u: F.size(F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), u)) / F.size(u))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(F.least("n_a", "n_b") >= least * F.greatest("n_a", "n_b"))
             .select("a", "b", estimate.alias("estimate")).where(F.col("estimate") >= least - similarity.slack))
 
 
-def _neighbours(reach: int):
-    """Pairs of each sorted row with the rows up to `reach` further on that have the same value."""
+def _neighbours(similarity: Similarity):
+    """Pairs of each sorted row with the next ones that have the same value, if their sizes allow for a link."""
+    reach = similarity.neighbours
+
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values, ids = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+        rows = np.empty((3, 0), dtype=np.int64)
         for batch in batches:
-            kept = len(ids)
-            values = np.concatenate([values, batch.column(0).to_numpy()])
-            ids = np.concatenate([ids, batch.column(1).to_numpy()])
+            kept = rows.shape[1]
+            rows = np.concatenate([rows, [c.to_numpy() for c in batch.columns]], axis=1)
+            values, ids, sizes = rows
             found = []
             for step in range(1, reach + 1):
-                at = np.flatnonzero(values[step:] == values[:-step])
+                few, many = np.minimum(sizes[:-step], sizes[step:]), np.maximum(sizes[:-step], sizes[step:])
+                at = np.flatnonzero((values[step:] == values[:-step]) & (100 * few >= similarity.percent * many))
                 at = at[at + step >= kept]
                 found.append(np.stack([ids[at], ids[at + step]]))
             a, b = np.concatenate(found, axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-            values, ids = values[-reach:], ids[-reach:]
+            rows = rows[:, -reach:]
 
     return pair
 
