@@ -18,15 +18,11 @@ from supplyspark.session import checkpoint_root
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the in-partition row index in its low 33 bits
 
 
-def number_rows(df: DataFrame, order: list[Column], name: str, partitions: int | None = None,
-                stable_input: bool = False) -> DataFrame:
+def number_rows(df: DataFrame, order: list[Column], name: str, partitions: int | None = None) -> DataFrame:
     """Add long column `name` = 1..N following `order` (sort expressions, e.g. `col.asc_nulls_last()`).
 
     Rows equal in `order` get consecutive numbers; the remaining columns
     break such ties so that the numbering is the same on every run.
-    `stable_input=True` declares that `df` is read straight from files with
-    no shuffle, so every evaluation samples the same range boundaries and the
-    numbered rows need not be materialised first.
     """
     spark = df.sparkSession
     n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -38,10 +34,9 @@ def number_rows(df: DataFrame, order: list[Column], name: str, partitions: int |
         .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)))
     )
     # Range boundaries are sampled from the input; materialising the numbered rows once makes the
-    # per-partition counts and the positions agree even when the input order is not deterministic.
-    if not stable_input:
-        checkpoint_root(spark)
-        ordered = ordered.checkpoint(eager=True)
+    # per-partition counts and the positions agree, whether or not Spark reuses the exchange.
+    checkpoint_root(spark)
+    ordered = ordered.checkpoint(eager=True)
     offsets = (
         ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
         .select("_part", F.coalesce(

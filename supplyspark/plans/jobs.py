@@ -98,13 +98,13 @@ def bronze_load(spark: SparkSession, landing: str, folder: str, ingested_at: dt.
     """
     version = f"{folder.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
     paths = write_tables(read_landing(spark, landing, ingested_at, tables), version, BRONZE)
-    storage.write_text(spark, f"{folder.rstrip('/')}/_CURRENT", version)
+    storage.set_current(spark, folder, version)
     return _counts_of_written(spark, paths)
 
 
 def current_version(spark: SparkSession, folder: str) -> str | None:
     """The folder of the version readers currently see, if any."""
-    return storage.read_text(spark, f"{folder.rstrip('/')}/_CURRENT")
+    return storage.get_current(spark, folder)
 
 
 def read_bronze(spark: SparkSession, folder: str) -> Bronze:
@@ -195,7 +195,7 @@ def daily_load(spark: SparkSession, landing: str, root: str, run_id: str | None
     The run id defaults to a fingerprint of the landing files, so a rerun on
     the same files resumes the same staging folder: steps whose tables were
     fully written are skipped, and a run already published changes nothing.
-    Gold becomes visible only by switching `root/published/_CURRENT` to the
+    Gold becomes visible only by switching the pointer in `root/published` to the
     staged gold folder after the gate passes; on any failure the previously
     published version stays current.  Returns the gate's five report rows.
     """
@@ -233,7 +233,7 @@ def daily_load(spark: SparkSession, landing: str, root: str, run_id: str | None
     if after_step:
         after_step("gate")
     if current_version(spark, f"{base}/published") != f"{stage}/gold":
-        storage.write_text(spark, f"{base}/published/_CURRENT", f"{stage}/gold")
+        storage.set_current(spark, f"{base}/published", f"{stage}/gold")
     if after_step:
         after_step("publish")
     return report

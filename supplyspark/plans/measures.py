@@ -169,7 +169,8 @@ def otif_with_prior_year(fact: DataFrame, dims: Dimensions, by: list[str],
     attrs = [*by, *(where or {})]
     current = delivery_star(fact, dims, attrs).withColumn("_prior", F.lit(False))
     shifted = delivery_star(fact, dims, attrs, shift_years=1).withColumn("_prior", F.lit(True))
-    rows = _filter(current.unionByName(shifted), where)
+    needed = list(dict.fromkeys([*attrs, "is_otif", "first_receipt_date", "_prior"]))
+    rows = _filter(current.select(*needed).unionByName(shifted.select(*needed)), where)
     now, then = ~F.col("_prior"), F.col("_prior")
     sums = rows.groupBy(*by).agg(
         F.sum(F.when(now, 1).otherwise(0)).alias("_lines"),

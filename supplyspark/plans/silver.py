@@ -68,5 +68,10 @@ def typed_stock_issues(raw: DataFrame) -> DataFrame:
 
 
 def conform_stock_issues(raw: DataFrame) -> DataFrame:
-    """Issues with a positive quantity; identical rows are separate issues and all stay."""
-    return typed_stock_issues(raw).where(F.col("issued_qty") > 0)
+    """Issues with a positive quantity; identical rows are separate issues and all stay.
+
+    The date is part of the condition, though it never changes it, so that an
+    unreadable date fails the job on rows that the quantity drops, too.
+    """
+    readable = F.coalesce(F.datediff("issue_date", "issue_date"), F.lit(0))
+    return typed_stock_issues(raw).where(readable + F.col("issued_qty") > 0)

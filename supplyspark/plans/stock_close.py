@@ -34,13 +34,19 @@ def stage_movements(movements: DataFrame, folder: str) -> str:
     return path
 
 
-def close_month(spark: SparkSession, movements_path: str, folder: str, ym: int) -> str:
-    """Write the closing snapshot of month `ym` from the prior snapshot and this month's movements."""
+def close_month(spark: SparkSession, movements_path: str, folder: str, ym: int, first: bool = False) -> str:
+    """Write the closing snapshot of month `ym` from the prior snapshot and this month's movements.
+
+    Only the `first` month with movement starts from zero.  For any other, a
+    missing or unfinished prior snapshot is an error: going on would lose all earlier stock.
+    """
     root = folder.rstrip("/")
     prior_path = f"{root}/closing/year_month={previous_month(ym)}"
     moves = (spark.read.parquet(movements_path).where(F.col("year_month") == ym)
              .groupBy(*PAIR).agg(F.sum("qty_in").alias("qty_in"), F.sum("qty_out").alias("qty_out")))
-    if storage.is_complete(spark, prior_path):
+    if not first:
+        if not storage.is_complete(spark, prior_path):
+            raise FileNotFoundError(f"month {ym} cannot be closed: no complete snapshot of {previous_month(ym)}")
         prior = spark.read.parquet(prior_path).select(*PAIR, "closing_qty")
         joined = prior.join(moves, PAIR, "full")
     else:
@@ -61,7 +67,7 @@ def close_months(spark: SparkSession, movements: DataFrame, folder: str) -> Data
     if bounds[0] is not None:
         ym = int(bounds[0])
         while ym <= int(bounds[1]):
-            close_month(spark, path, folder, ym)
+            close_month(spark, path, folder, ym, first=ym == int(bounds[0]))
             ym = next_month(ym)
     return read_closing(spark, folder)
 

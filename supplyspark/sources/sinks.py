@@ -45,12 +45,13 @@ def compact_table(spark: SparkSession, source: str, target: str, sort_by: list[s
 
     Rows are unchanged.  Range partitioning on the sort columns gives each
     file a narrow, non-overlapping key range, so readers filtering on those
-    columns skip most files by their min/max statistics.
+    columns skip most files by their min/max statistics.  Without `files`,
+    adaptive execution merges small ranges up to its advisory partition size.
     """
     if source.rstrip("/") == target.rstrip("/"):
         raise ValueError("compaction must write to a folder other than the one it reads")
     df = spark.read.parquet(source)
-    n = files or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    (df.repartitionByRange(n, *sort_by).sortWithinPartitions(*sort_by)
+    ranged = df.repartitionByRange(files, *sort_by) if files else df.repartitionByRange(*sort_by)
+    (ranged.sortWithinPartitions(*sort_by)
      .write.mode("overwrite").parquet(target))
     return spark.read.parquet(target)

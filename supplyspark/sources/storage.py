@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+POINTER = "_CURRENT."
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -20,10 +22,10 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file so that readers see either the old or the new content.
+    """Write a small text file, such as a marker, that readers see whole or not at all.
 
-    The text goes to a temporary sibling first and is then renamed over the
-    target (a single rename on HDFS and local file systems).
+    A file that exists is absent for a moment while it is replaced; what
+    readers must always find belongs in `set_current`.
     """
     fs, p = _fs(spark, path)
     jvm = spark.sparkContext._jvm
@@ -52,6 +54,29 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return "\n".join(lines)
 
 
+def _versions(spark: SparkSession, folder: str) -> list[int]:
+    """Numbers of the pointer files in `folder`, ascending."""
+    fs, p = _fs(spark, folder)
+    names = [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted(int(n[len(POINTER):]) for n in names if n.startswith(POINTER) and n[len(POINTER):].isdigit())
+
+
+def set_current(spark: SparkSession, folder: str, target: str) -> None:
+    """Make `target` the version that readers of `folder` see.
+
+    Each switch adds a pointer file with the next number and touches no
+    earlier one, so a stop at any moment leaves the old version or the new one current.
+    """
+    number = (_versions(spark, folder) or [0])[-1] + 1
+    write_text(spark, f"{folder.rstrip('/')}/{POINTER}{number}", target)
+
+
+def get_current(spark: SparkSession, folder: str) -> str | None:
+    """The version named by the pointer file with the highest number, if there is one."""
+    versions = _versions(spark, folder)
+    return read_text(spark, f"{folder.rstrip('/')}/{POINTER}{versions[-1]}") if versions else None
+
+
 def is_complete(spark: SparkSession, table_path: str) -> bool:
     """True when a Parquet folder was fully committed (Spark writes _SUCCESS last)."""
     return exists(spark, table_path.rstrip("/") + "/_SUCCESS")
