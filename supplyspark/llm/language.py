@@ -19,13 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from supplyspark.llm.text import sample_rows
+
 UNKNOWN = "und"
 MOST_LANGUAGES = 63  # bits of a slot's mask, which is a signed long in tables
 
 
 @dataclass(frozen=True)
 class FilterSettings:
-    """sample: most labelled documents learned from, picked by a hash of the text.
+    """sample: about how many labelled documents are learned from at most.
     slots: size of the filter, 8 bytes each; hashes: slots per n-gram.
     share: an n-gram belongs to a language if its rate there is at least this share of its highest rate in any."""
 
@@ -79,9 +81,8 @@ def train(labelled: DataFrame, settings: FilterSettings = FilterSettings()) -> L
 
     Counting is distributed; what reaches the driver is at most one row per slot and one per language.
     """
-    known = (labelled.where("text is not null and lang is not null").select("text", "lang")
-             .orderBy(F.xxhash64("text"), "text", "lang").limit(settings.sample))
-    counts = (known.repartition(F.xxhash64("text")).mapInArrow(_count, "lang string, gram long, n long")
+    known = sample_rows(labelled.where("text is not null and lang is not null").select("text", "lang"), settings.sample)
+    counts = (known.mapInArrow(_count, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")).checkpoint())
     totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).orderBy("lang")
               .limit(MOST_LANGUAGES + 1).collect()}

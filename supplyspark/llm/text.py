@@ -5,7 +5,7 @@ from __future__ import annotations
 import string
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
@@ -31,3 +31,9 @@ def words(text: Column) -> Column:
 def word_count(text: Column) -> Column:
     """Number of words, as long; 0 for NULL."""
     return F.size(words(text)).cast("long")
+
+
+def sample_rows(rows: DataFrame, most: int) -> DataFrame:
+    """About `most` random rows, or all of them if there are no more; each partition draws its own."""
+    total = rows.count()
+    return rows if total <= most else rows.sample(most / total, seed=0)
