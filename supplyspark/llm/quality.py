@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplyspark.llm.text import words
+from supplyspark.llm.text import sample_rows, words
 from supplyspark.session import checkpoint_root
 
 EDGE = 1e-6  # keeps rates away from 0 and 1, where the log odds are infinite
@@ -25,7 +25,7 @@ EDGE = 1e-6  # keeps rates away from 0 and 1, where the log odds are infinite
 
 @dataclass(frozen=True)
 class QualitySettings:
-    """sample: most labelled documents the logistic model is fitted on, picked by a hash of doc_id.
+    """sample: about how many labelled documents the logistic model is fitted on at most.
     threshold: least score of a document that is kept.
     weakest, strongest: bounds of the weight of a prior, counted in documents."""
 
@@ -82,9 +82,8 @@ def score_documents(documents: DataFrame, labels: DataFrame, host: str, path: st
 
 def _fit(features: DataFrame, labels: DataFrame, settings: QualitySettings) -> tuple[list[float], float, float] | None:
     """Weights, intercept and share of good documents of a logistic model, or None without both kinds of labels."""
-    known = (labels.where("doc_id is not null and quality in (0, 1)")
-             .select("doc_id", F.col("quality").cast("double").alias("label"))
-             .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(settings.sample))
+    known = sample_rows(labels.where("doc_id is not null and quality in (0, 1)")
+                        .select("doc_id", F.col("quality").cast("double").alias("label")), settings.sample)
     rows = features.join(known, "doc_id").select("label", array_to_vector("features").alias("features")).checkpoint()
     seen = rows.agg(F.min("label"), F.max("label"), F.avg("label")).first()
     if seen[0] == seen[1]:
