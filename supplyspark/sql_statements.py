@@ -1,6 +1,6 @@
 """Independent DuckDB statements of what each query returns, used to test the Spark queries.
 
-`plans/sql/model.sql` states the silver and gold model as common table
+`plans/sql/model.sql` states the silver tables, dimensions and movements as common table
 expressions over the six landed tables (registered as views under their
 names); each `plans/sql/<query>.sql` selects that query's result from it.
 """
