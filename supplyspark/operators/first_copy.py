@@ -1,15 +1,11 @@
 """Keep-first de-duplication that does not funnel a hot key into one task.
 
 The usual `row_number() over (partition by key order by ...)` sends every
-copy of a key to one task.  Here copies are counted per key with a hash
-aggregate (partial on the map side, so a hot key collapses before the
-shuffle); a row whose key occurs once is its own first copy.  Only rows of
-repeated keys go on to find the smallest ordering tuple per key, again with
-an aggregate, and are matched back by a unique row tag, which spreads evenly.
-
-The input is materialised once with a reliable checkpoint before it is
-tagged, so every use of the tag sees the same rows in the same partitions,
-whatever the input's order or partitioning, also after a task is retried.
+copy of a key to one task, and so does any join by key.  Here one aggregate
+finds the smallest ordering tuple of each key together with the place of its
+row; it is partial on the map side, so a hot key collapses before the shuffle.
+The first copies are then matched back by that place, the row's file and its
+position there, which spreads evenly whatever the keys are.
 """
 
 from __future__ import annotations
@@ -17,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplyspark.session import checkpoint_root
+from supplyspark.sources.rows import ROW, locate_rows
 
 
 def nulls_last(c: Column) -> list[Column]:
@@ -25,32 +21,21 @@ def nulls_last(c: Column) -> list[Column]:
     return [c.isNull(), c]
 
 
-def mark_first_copies(df: DataFrame, key: Column, order: list[Column], flag: str = "is_first",
-                      tag: str = "_row_tag") -> DataFrame:
+def mark_first_copies(df: DataFrame, key: Column, order: list[Column], flag: str = "is_first") -> DataFrame:
     """Add boolean `flag`: true for the first row of each non-NULL `key` in `order` (NULLs last).
 
     Rows whose key is NULL have a NULL flag: they have no copies to compare.
-    Ties in `order` are broken by the row tag, so exactly one row per key is
-    first; tied rows are identical in `order`, so which of them is first does
-    not change the result's rows.
+    Ties in `order` are broken by the row's place, so exactly one row per key
+    is first; tied rows are identical in `order`, so which of them is first
+    does not change the result's rows.  `df` may bring the columns ROW itself.
     """
-    fields = []
-    for i, c in enumerate(order):
-        fields += [x.alias(f"o{i}_{j}") for j, x in enumerate(nulls_last(c))]
-    checkpoint_root(df.sparkSession)
-    stable = df.checkpoint(eager=True)
-    tagged = stable.withColumn(tag, F.monotonically_increasing_id()).withColumn("_copy_key", key)
-    copies = (tagged.where(F.col("_copy_key").isNotNull()).groupBy("_copy_key")
-              .agg(F.count(F.lit(1)).alias("_copies")))
-    counted = tagged.join(copies, "_copy_key", "left")
-    repeated = counted.where(F.col("_copies") > 1)
+    fields = [x.alias(f"o{i}_{j}") for i, c in enumerate(order) for j, x in enumerate(nulls_last(c))]
+    located = df if set(ROW) <= set(df.columns) else locate_rows(df)
+    rows = located.withColumn("_copy_key", key)
     firsts = (
-        repeated.groupBy("_copy_key")
-        .agg(F.min(F.struct(*fields, F.col(tag).alias("tag"))).alias("_first"))
-        .select(F.col("_first.tag").alias(tag), F.lit(True).alias("_first_hit"))
+        rows.where(F.col("_copy_key").isNotNull()).groupBy("_copy_key")
+        .agg(F.min(F.struct(*fields, *ROW)).alias("first"))
+        .select(*(F.col(f"first.{c}").alias(c) for c in ROW), F.lit(True).alias("_first_hit"))
     )
-    resolved = counted.join(firsts, tag, "left")
-    is_first = (F.when(F.col("_copy_key").isNull(), F.lit(None).cast("boolean"))
-                .when(F.col("_copies") == 1, F.lit(True))
-                .otherwise(F.coalesce(F.col("_first_hit"), F.lit(False))))
-    return resolved.withColumn(flag, is_first).drop("_first_hit", "_copy_key", "_copies", tag)
+    is_first = F.when(F.col("_copy_key").isNotNull(), F.col("_first_hit").isNotNull())
+    return rows.join(firsts, ROW, "left").select(*df.columns, is_first.alias(flag))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplyspark.functions import code, strict_cast, year_month
+from supplyspark.operators import look_up
 from supplyspark.operators.first_copy import nulls_last
 from supplyspark.plans.receipts import REASONS, copy_order
 from supplyspark.plans.reports import delivered
@@ -279,7 +280,7 @@ def receipt_running_totals(receipts: DataFrame, purchase_orders: DataFrame) -> D
     unique_lines = (purchase_orders.groupBy(*key).agg(
         F.count(F.lit(1)).alias("_n"), F.first("ordered_qty").alias("ordered_qty"),
         F.first("promised_date").alias("promised_date")).where(F.col("_n") == 1).drop("_n"))
-    lines = receipts.join(unique_lines, key)
+    lines = look_up(receipts, unique_lines, key)
     totals = running_sum(lines, key, ["receipt_ts", "receipt_id"], "received_qty", "cumulative_qty")
     before = F.col("cumulative_qty") - F.col("received_qty")
     completes = (F.col("cumulative_qty") >= F.col("ordered_qty")) & ((before < F.col("ordered_qty")) | (before == 0))

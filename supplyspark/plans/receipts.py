@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplyspark.functions import code, local_timestamp, trim_spaces, whole_int
-from supplyspark.operators import first_matching, mark_first_copies
+from supplyspark.operators import first_matching, look_up, mark_first_copies
+from supplyspark.sources.rows import ROW, locate_rows
 
 REASONS = ["duplicate_receipt_id", "non_positive_qty", "unknown_po_line", "other"]
 
 
-
 def copy_order() -> list:
     """Order of the copies of one receipt id: load time, then the raw values (NULLs last)."""
     return [
@@ -48,25 +48,34 @@ def typed_receipts(raw: DataFrame) -> DataFrame:
 def classify_receipts(raw: DataFrame, purchase_orders: DataFrame) -> DataFrame:
     """Every raw receipt with its typed values and `reason` (NULL = accepted).
 
-    `raw` is the bronze receipt table; `purchase_orders` is silver.  The PO
-    key set is de-duplicated before the join so that repeated PO lines never
-    multiply receipts; adaptive execution broadcasts it when it is small.
+    `raw` is the bronze receipt table; `purchase_orders` is silver.
     """
-    deduped = dedupe_receipts(raw)
-    po_keys = (
-        purchase_orders.select(F.col("po_number").alias("_po_number"), F.col("po_line").alias("_po_line"))
-        .where(F.col("_po_number").isNotNull() & F.col("_po_line").isNotNull())
-        .distinct()
-        .withColumn("_po_known", F.lit(True))
-    )
-    joined = deduped.join(po_keys, ["_po_number", "_po_line"], "left")
     reason = first_matching([
         ("duplicate_receipt_id", F.col("_is_first") == F.lit(False)),
         ("non_positive_qty", F.col("_qty") <= 0),
         ("unknown_po_line", F.col("_po_known").isNull()),
         ("other", F.col("_id").isNull() | F.col("_ts").isNull() | F.col("_qty").isNull()),
     ])
-    return joined.withColumn("reason", reason)
+    return match_po_lines(dedupe_receipts(raw), purchase_orders).withColumn("reason", reason).drop(*ROW)
+
+
+def match_po_lines(receipts: DataFrame, purchase_orders: DataFrame) -> DataFrame:
+    """Add `_po_known`: true if a purchase-order line has the receipt's (number, line), else NULL.
+
+    Receipts without a full reference match nothing, so they are spread by
+    their position instead of meeting at one key.
+    """
+    referenced = F.col("_po_number").isNotNull() & F.col("_po_line").isNotNull()
+    keyed = (receipts
+             .withColumn("_number", F.when(referenced, F.col("_po_number")).otherwise(F.col("_row_index").cast("string")))
+             .withColumn("_line", F.when(referenced, F.col("_po_line"))))
+    known = (
+        purchase_orders.select(F.col("po_number").alias("_number"), F.col("po_line").alias("_line"))
+        .where(F.col("_number").isNotNull() & F.col("_line").isNotNull())
+        .distinct()
+        .withColumn("_po_known", F.lit(True))
+    )
+    return look_up(keyed, known, ["_number", "_line"], "left").drop("_number", "_line")
 
 
 def receipt_classification(classified: DataFrame) -> DataFrame:
@@ -99,9 +108,9 @@ def quarantined_receipts(classified: DataFrame) -> DataFrame:
 
 
 def dedupe_receipts(raw: DataFrame) -> DataFrame:
-    """Typed raw receipts with `_is_first`: true for one copy of each trimmed receipt id's first
-    version, false for its other copies, NULL where the id is missing."""
-    return mark_first_copies(typed_receipts(raw), F.col("_id"), copy_order(), flag="_is_first")
+    """Typed raw receipts, their place in the raw table and `_is_first`: true for the first copy of
+    each trimmed receipt id, false for its other copies, NULL where the id is missing."""
+    return mark_first_copies(locate_rows(typed_receipts(raw)), F.col("_id"), copy_order(), flag="_is_first")
 
 
 def valid_receipts(raw: DataFrame, purchase_orders: DataFrame) -> DataFrame:

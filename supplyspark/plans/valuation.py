@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from supplyspark.operators import look_up
 from supplyspark.operators.prefix import running_sum
 
 PAIR = ["item_code", "warehouse_code"]
@@ -19,8 +20,8 @@ PAIR = ["item_code", "warehouse_code"]
 
 def receipt_layers(receipts: DataFrame, purchase_orders: DataFrame) -> DataFrame:
     """One layer per accepted receipt and matching PO row: pair, day, quantity and unit price."""
-    return receipts.join(purchase_orders.select("po_number", "po_line", "item_code", "unit_price"),
-                         ["po_number", "po_line"]).select(
+    return look_up(receipts, purchase_orders.select("po_number", "po_line", "item_code", "unit_price"),
+                   ["po_number", "po_line"]).select(
         "item_code", "warehouse_code", "receipt_date", "receipt_id",
         F.col("received_qty").cast("long").alias("qty"), "unit_price")
 
@@ -37,7 +38,7 @@ def fifo_valuation(receipts: DataFrame, purchase_orders: DataFrame, issues: Data
              .join(warehouses.select("warehouse_code").distinct(), "warehouse_code"))
     newest_first = layers.withColumn("_age", -F.unix_date("receipt_date"))
     summed = running_sum(newest_first, PAIR, ["_age", "receipt_id"], "qty", "_newer_or_same")
-    held = summed.join(keyed.select(*PAIR, "closing_qty"), PAIR).select(
+    held = look_up(summed, keyed.select(*PAIR, "closing_qty"), PAIR).select(
         *PAIR, "unit_price",
         F.greatest(F.lit(0), F.least(F.col("qty"), F.col("closing_qty") - (F.col("_newer_or_same") - F.col("qty"))))
         .alias("_held"))

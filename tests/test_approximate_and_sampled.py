@@ -56,5 +56,6 @@ def test_sampled_otif_is_repeatable_and_close(spark, folder):
     exact = {r["fiscal_year"]: r for r in catalog.supplier_otif_trend(spark, folder)
              .groupBy("fiscal_year").agg(F.sum("delivered_lines").alias("d")).collect()}
     assert set(first) == {fy for fy, r in exact.items() if r["d"] > 0}
-    for r in first.values():
-        assert 0 <= r["sampled_lines"]
+    for year, r in first.items():
+        expected = 0.05 * exact[year]["d"]
+        assert abs(r["sampled_lines"] - expected) <= 5 * expected ** 0.5
