@@ -2,7 +2,9 @@
 
 Each function takes a SparkSession and the folder holding the six landed
 Parquet tables (item_master, supplier_master, warehouse_master,
-purchase_orders, goods_receipts, stock_issues) and returns a lazy DataFrame.
+purchase_orders, goods_receipts, stock_issues) and returns a DataFrame.  The
+functions named after a silver or gold table write it first, in place of its
+previous version, and return what was written; reports are lazy.
 """
 
 from __future__ import annotations
@@ -12,30 +14,47 @@ from pyspark.sql import functions as F
 
 from supplyspark.plans import analysis, forecast, jobs, measures, quality, reports, risk, stock_close, valuation
 from supplyspark.plans.layers import Lakehouse
-from supplyspark.schemas import GOLD
+from supplyspark.schemas import GOLD, SILVER
 from supplyspark.session import checkpoint_root, scratch_folder
-from supplyspark.sources.sinks import compact_table
+from supplyspark.sources.sinks import compact_table, replace_table
 
 
 def _model(spark: SparkSession, folder: str) -> Lakehouse:
     return Lakehouse.from_landed(spark, folder)
 
 
+def table_folder(spark: SparkSession, name: str) -> str:
+    """Where this session keeps the versions of a silver or gold table; read it with `current_table`."""
+    return f"{checkpoint_root(spark)}/tables/{name}"
+
+
+def _replace(spark: SparkSession, name: str, table: DataFrame) -> DataFrame:
+    """Write a silver or gold table in place of its previous version; returns what was written."""
+    return replace_table(table, table_folder(spark, name), {**SILVER, **GOLD}[name])
+
+
+def _replace_receipts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Write the accepted and the quarantined receipts, both from one stored classification."""
+    model = _model(spark, folder).materialize("classified_receipts")
+    return {name: _replace(spark, name, getattr(model, name))
+            for name in ("silver_goods_receipts", "silver_receipts_quarantine")}
+
+
 # Silver
 def silver_items(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).silver_items
+    return _replace(spark, "silver_items", _model(spark, folder).silver_items)
 
 
 def silver_suppliers(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).silver_suppliers
+    return _replace(spark, "silver_suppliers", _model(spark, folder).silver_suppliers)
 
 
 def silver_warehouses(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).silver_warehouses
+    return _replace(spark, "silver_warehouses", _model(spark, folder).silver_warehouses)
 
 
 def silver_purchase_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).silver_purchase_orders
+    return _replace(spark, "silver_purchase_orders", _model(spark, folder).silver_purchase_orders)
 
 
 def silver_stock_issues(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,24 +66,24 @@ def receipt_classification(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_goods_receipts(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).silver_goods_receipts
+    return _replace_receipts(spark, folder)["silver_goods_receipts"]
 
 
 def silver_receipts_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).silver_receipts_quarantine
+    return _replace_receipts(spark, folder)["silver_receipts_quarantine"]
 
 
 # Gold
 def dim_item(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).dim_item
+    return _replace(spark, "dim_item", _model(spark, folder).dim_item)
 
 
 def dim_supplier(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).dim_supplier
+    return _replace(spark, "dim_supplier", _model(spark, folder).dim_supplier)
 
 
 def dim_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).dim_warehouse
+    return _replace(spark, "dim_warehouse", _model(spark, folder).dim_warehouse)
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +95,7 @@ def receipt_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_po_line(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).fact_po_line
+    return _replace(spark, "fact_po_line", _model(spark, folder).fact_po_line)
 
 
 def stock_movements(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +107,7 @@ def monthly_movements(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_inventory_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).fact_inventory_monthly
+    return _replace(spark, "fact_inventory_monthly", _model(spark, folder).fact_inventory_monthly)
 
 
 # Reports

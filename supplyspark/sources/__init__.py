@@ -2,16 +2,17 @@
 
 from supplyspark.sources.landed import Bronze, read_landed
 from supplyspark.sources.files import ingest_csv, ingest_json, stamp_lineage
-from supplyspark.sources.sinks import compact_table, export_tables, read_table, save_table
+from supplyspark.sources.sinks import compact_table, current_table, read_table, replace_table, save_table
 
 __all__ = [
     "Bronze",
     "compact_table",
-    "export_tables",
+    "current_table",
     "ingest_csv",
     "ingest_json",
     "read_landed",
     "read_table",
+    "replace_table",
     "save_table",
     "stamp_lineage",
 ]

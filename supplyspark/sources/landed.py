@@ -59,10 +59,3 @@ def read_landed_table(spark: SparkSession, folder: str, bronze_name: str) -> Dat
 def read_landed(spark: SparkSession, folder: str) -> Bronze:
     """Bronze DataFrames over the landed Parquet tables in `folder`."""
     return Bronze.from_tables({name: read_landed_table(spark, folder, name) for name in BRONZE})
-
-
-def read_bronze_folder(spark: SparkSession, folder: str) -> Bronze:
-    """Bronze DataFrames over tables written by the ingest job (one folder per bronze table)."""
-    return Bronze.from_tables(
-        {name: spark.read.schema(BRONZE[name]).parquet(f"{folder.rstrip('/')}/{name}") for name in BRONZE}
-    )

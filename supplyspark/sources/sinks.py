@@ -1,16 +1,19 @@
-"""Writing tables: replace-on-write Parquet folders, export and compaction.
+"""Writing tables: plain Parquet folders, tables with versions, and compaction.
 
-Without a transactional table format, a table is replaced by writing a new
-folder and then switching readers to it; a failed write therefore never
-leaves a half-written table where readers look.
+Without a transactional table format, a table that has readers is replaced by
+writing a new folder and then switching them to it (`replace_table`); a failed
+write therefore never leaves a half-written table where readers look.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from supplyspark.schemas import conform_to
+from supplyspark.sources import storage
 
 
 def save_table(df: DataFrame, path: str, schema: StructType | None = None,
@@ -28,15 +31,25 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     return spark.read.schema(schema).parquet(path) if schema is not None else spark.read.parquet(path)
 
 
-def export_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str,
-                  schemas: dict[str, StructType] | None = None) -> dict[str, str]:
-    """Write each table to `folder/<name>`; returns the written paths."""
-    paths = {}
-    for name, df in tables.items():
-        path = f"{folder.rstrip('/')}/{name}"
-        save_table(df, path, (schemas or {}).get(name))
-        paths[name] = path
-    return paths
+def replace_table(df: DataFrame, folder: str, schema: StructType | None = None) -> DataFrame:
+    """Write `df` as a new version of the table in `folder`, make it current and return what was written.
+
+    Readers see the previous version until the new one is complete, and those
+    that already read it can finish: earlier versions are left in place.
+    """
+    spark = df.sparkSession
+    version = f"{folder.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
+    save_table(df, version, schema)
+    storage.set_current(spark, folder, version)
+    return read_table(spark, version, schema)
+
+
+def current_table(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
+    """The current version of a table written by `replace_table`."""
+    version = storage.get_current(spark, folder)
+    if version is None:
+        raise FileNotFoundError(f"no table has been written to {folder}")
+    return read_table(spark, version, schema)
 
 
 def compact_table(spark: SparkSession, source: str, target: str, sort_by: list[str],

@@ -10,6 +10,8 @@ a global aggregate after map-side partial aggregation (one row per task).
 import pytest
 
 from supplyspark import catalog
+from supplyspark.plans.layers import Lakehouse
+from supplyspark.schemas import GOLD, SILVER
 from tests.compare import data_folder
 
 BATCH = [
@@ -20,6 +22,7 @@ BATCH = [
     "open_po_backlog", "negative_stock_pairs", "receipt_running_totals", "conflicting_receipt_copies",
     "item_demand_forecast", "kpi_summary", "spend_by_country_category_fiscal_year",
 ]
+WRITTEN = {**SILVER, **GOLD}  # their functions write the table; the plan that builds it is the model's
 PYTHON_NODES = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"]
 BOUNDED_MARKERS = ["_part", "_chunk", "GlobalLimit", "TakeOrderedAndProject", "CollectLimit", "position",
                    "keys=[], functions=[partial_", "keys=[], functions=[merge_"]
@@ -31,7 +34,9 @@ def _plan(df) -> str:
 
 @pytest.mark.parametrize("name", BATCH)
 def test_plan_is_jvm_side_and_never_single_task_over_facts(spark, name):
-    plan = _plan(getattr(catalog, name)(spark, data_folder("sf0.001")))
+    folder = data_folder("sf0.001")
+    built = getattr(Lakehouse.from_landed(spark, folder), name) if name in WRITTEN else getattr(catalog, name)(spark, folder)
+    plan = _plan(built)
     assert not [n for n in PYTHON_NODES if n in plan]
     lines = plan.splitlines()
     for i, line in enumerate(lines):

@@ -7,7 +7,7 @@ from supplyspark.operators.numbering import number_rows
 from supplyspark.plans import stock_close
 from supplyspark.plans.silver import conform_stock_issues
 from supplyspark.sources import storage
-from supplyspark.sources.sinks import compact_table
+from supplyspark.sources.sinks import compact_table, current_table
 
 
 def test_a_stop_while_publishing_leaves_the_old_version(spark, scratch, monkeypatch):
@@ -64,3 +64,16 @@ def test_otif_change_needs_no_calendar_column(spark, by):
     model = Lakehouse.from_landed(spark, data_folder("sf0.001"))
     rows = otif_change_pts(model.fact_po_line, model.dimensions, by).collect()
     assert len(rows) >= 1 and rows[0].otif_change_pts is not None
+
+
+@pytest.mark.parametrize("name", ["silver_items", "silver_receipts_quarantine", "dim_supplier", "fact_po_line"])
+def test_a_table_is_written_and_a_second_run_replaces_it(spark, name):
+    from supplyspark import catalog
+    from tests.compare import data_folder, normalise
+
+    folder = catalog.table_folder(spark, name)
+    build = getattr(catalog, name)
+    small, odd = build(spark, data_folder("sf0.001")), build(spark, data_folder("odd"))
+    rows = lambda df: normalise(tuple(r) for r in df.collect())
+    assert rows(current_table(spark, folder)) == rows(odd)
+    assert rows(small) != rows(odd)
