@@ -161,16 +161,17 @@ def otif_with_prior_year(fact: DataFrame, dims: Dimensions, by: list[str],
                          where: dict[str, object] | None = None) -> DataFrame:
     """OTIF rate, prior-year OTIF rate and the change in points, per group.
 
-    Current lines and the same lines shifted one year forward are unioned and
-    summed in one aggregation, so each group's prior year is whatever landed
-    in it from a year earlier; no self-join, and missing periods are handled
-    without a lag.  Groups exist where current lines exist.
+    Each line counts twice in one aggregation, on its order date and a year
+    later, so each group's prior year is whatever landed in it from a year
+    earlier; the fact is read once, and missing periods are handled without a
+    lag.  Groups exist where current lines exist.
     """
     attrs = [*by, *(where or {})]
-    current = delivery_star(fact, dims, attrs).withColumn("_prior", F.lit(False))
-    shifted = delivery_star(fact, dims, attrs, shift_years=1).withColumn("_prior", F.lit(True))
-    needed = list(dict.fromkeys([*attrs, "is_otif", "first_receipt_date", "_prior"]))
-    rows = _filter(current.select(*needed).unionByName(shifted.select(*needed)), where)
+    star = delivery_star(fact, dims, [a for a in attrs if a not in CALENDAR_ATTRS])
+    dates = F.array(F.struct(F.col("order_date").alias("date"), F.lit(False).alias("_prior")),
+                    F.struct(shift_one_year("order_date").alias("date"), F.lit(True).alias("_prior")))
+    twice = star.withColumn("_as", F.explode(dates)).select("*", "_as.*")
+    rows = _filter(twice.join(F.broadcast(dims.calendar.select(*CALENDAR_ATTRS)), "date"), where)
     now, then = ~F.col("_prior"), F.col("_prior")
     sums = rows.groupBy(*by).agg(
         F.sum(F.when(now, 1).otherwise(0)).alias("_lines"),
