@@ -12,7 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplyspark.plans import analysis, forecast, jobs, measures, quality, reports, risk, stock_close, valuation
+from supplyspark.plans import (
+    analysis,
+    forecast,
+    jobs,
+    measures,
+    planning,
+    profile,
+    quality,
+    reports,
+    risk,
+    stock_close,
+    stored,
+    valuation,
+)
 from supplyspark.plans.layers import Lakehouse
 from supplyspark.schemas import GOLD, SILVER
 from supplyspark.session import checkpoint_root, scratch_folder
@@ -379,12 +392,39 @@ def monthly_stock_close(spark: SparkSession, folder: str) -> DataFrame:
     return stock_close.close_months(spark, m.fact_inventory_monthly, work)
 
 
+# Buying and stock planning
+def abc_item_classes(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return planning.abc_item_classes(m.fact_inventory_monthly, m.dim_item)
+
+
+def item_sourcing_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return planning.item_sourcing_comparison(m.fact_po_line, m.dim_item, m.dim_supplier)
+
+
+def reorder_plan(spark: SparkSession, folder: str) -> DataFrame:
+    m = _shared(spark, folder)
+    return planning.reorder_plan(m.fact_inventory_monthly, m.fact_po_line, m.dim_item, m.dim_warehouse)
+
+
 # Build jobs, writing under the shared checkpoint folder
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     m = _shared(spark, folder)
     return jobs.row_counts(spark, {**m.bronze.tables(), **m.silver_tables(), **m.gold_tables()})
 
 
+def raw_feed_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.feed_profile(_model(spark, folder).bronze)
+
+
+def rebuild_from_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a full load by table name, then rebuild the purchase orders and what depends on them from there."""
+    tables = f"{checkpoint_root(spark)}/tables"
+    stored.store_load(spark, _model(spark, folder).bronze, tables)
+    return stored.rebuild(spark, tables, "silver_purchase_orders")
+
+
 def silver_build(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
     paths = jobs.silver_build(spark, m.bronze, scratch_folder(spark, "silver"))

@@ -1,6 +1,6 @@
 """Column expressions shared by every layer: codes, strict parsing, periods and rates."""
 
-from supplyspark.functions.parse import local_timestamp, strict_cast, strict_date, whole_int
+from supplyspark.functions.parse import iso_date, local_timestamp, strict_cast, strict_date, whole_int
 from supplyspark.functions.periods import date_key, days_between, fiscal_year, shift_one_year, year_month
 from supplyspark.functions.rates import pct_half_up, ratio, tenths_half_up
 from supplyspark.functions.text import code, trim_spaces
@@ -10,6 +10,7 @@ __all__ = [
     "date_key",
     "days_between",
     "fiscal_year",
+    "iso_date",
     "local_timestamp",
     "pct_half_up",
     "ratio",

@@ -29,10 +29,16 @@ def strict_cast(c: Column | str, to: str, what: str) -> Column:
                   .cast(to)).otherwise(parsed)
 
 
+def iso_date(c: Column | str) -> Column:
+    """yyyy-MM-dd text as a date, else NULL."""
+    raw = _col(c)
+    return F.when(raw.rlike(ISO_DATE), raw.try_cast("date"))
+
+
 def strict_date(c: Column | str, what: str) -> Column:
     """Read yyyy-MM-dd text as a date; an impossible or malformed date raises."""
     raw = _col(c)
-    parsed = F.when(raw.rlike(ISO_DATE), raw.try_cast("date"))
+    parsed = iso_date(raw)
     return F.when(raw.isNotNull() & parsed.isNull(),
                   F.raise_error(F.concat(F.lit(f"cannot parse {what} as yyyy-MM-dd: '"), raw, F.lit("'")))
                   .cast("date")).otherwise(parsed)

@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplyspark.plans import gold, quality, receipts, silver
+from supplyspark.plans import gold, quality, receipts, reports, silver
 from supplyspark.plans.layers import CALENDAR_END, CALENDAR_START, FISCAL_START_MONTH
 from supplyspark.schemas import (
     BRONZE,
@@ -29,10 +29,11 @@ from supplyspark.schemas import (
     WAREHOUSE_COLUMNS,
     conform_to,
 )
+from supplyspark.session import checkpoint_root
 from supplyspark.sources import storage
-from supplyspark.sources.files import ingest_csv, ingest_json, stamp_lineage
+from supplyspark.sources.files import ingest_csv, ingest_json, ingest_json_lines, stamp_lineage
 from supplyspark.sources.landed import Bronze
-from supplyspark.sources.sinks import read_table, save_table
+from supplyspark.sources.sinks import read_table, replace_table, save_table
 
 # Landing-zone layout: file (or glob) of each feed relative to the landing folder, its CSV
 # columns (None for the JSON receipts) and whether values may hold line breaks.
@@ -102,6 +103,17 @@ def bronze_load(spark: SparkSession, landing: str, folder: str, ingested_at: dt.
     return _counts_of_written(spark, paths)
 
 
+def load_receipt_history(spark: SparkSession, export: str, folder: str,
+                         ingested_at: dt.datetime | None = None) -> DataFrame:
+    """Replace the bronze receipt table in `folder` by an export with one JSON record per line.
+
+    A malformed line fails the load and leaves the earlier table current.
+    """
+    stamp = ingested_at or dt.datetime.now().replace(microsecond=0)
+    receipts_read = stamp_lineage(ingest_json_lines(spark, export), stamp, full_path=True)
+    return replace_table(receipts_read, folder, BRONZE["bronze_goods_receipts"])
+
+
 def current_version(spark: SparkSession, folder: str) -> str | None:
     """The folder of the version readers currently see, if any."""
     return storage.get_current(spark, folder)
@@ -134,6 +146,41 @@ def silver_build(spark: SparkSession, bronze: Bronze, folder: str) -> dict[str,
     return paths
 
 
+def store_receipts(spark: SparkSession, classified: DataFrame, folder: str) -> None:
+    """Store classified receipts with the accepted and the quarantined ones; all three become current together."""
+    version = f"{folder.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
+    save_table(classified, f"{version}/receipt_classification")
+    stored = spark.read.parquet(f"{version}/receipt_classification")
+    write_tables({
+        "silver_goods_receipts": receipts.accepted_receipts(stored),
+        "silver_receipts_quarantine": receipts.quarantined_receipts(stored),
+    }, version, SILVER)
+    storage.set_current(spark, folder, version)
+
+
+def stored_receipts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The tables that `store_receipts` wrote last."""
+    version = current_version(spark, folder)
+    if version is None:
+        raise FileNotFoundError(f"no receipts have been stored in {folder}")
+    names = ["receipt_classification", "silver_goods_receipts", "silver_receipts_quarantine"]
+    return {name: read_table(spark, f"{version}/{name}", SILVER.get(name)) for name in names}
+
+
+def replay_quarantine(spark: SparkSession, folder: str, purchase_orders: DataFrame) -> DataFrame:
+    """Judge stored receipts again that lacked their PO line, now that `purchase_orders` (silver) has more.
+
+    Recovered receipts move to the accepted ones, and those that stay rejected
+    for another reason get that reason.  Returns the recovered receipts; a second replay finds none.
+    """
+    before = stored_receipts(spark, folder)["receipt_classification"]
+    checkpoint_root(spark)
+    judged = receipts.judge_again(before, purchase_orders).checkpoint()
+    others = before.where(F.coalesce("reason", F.lit("")) != "unknown_po_line")
+    store_receipts(spark, others.unionByName(judged), folder)
+    return receipts.accepted_receipts(judged)
+
+
 def read_silver(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, f"{folder.rstrip('/')}/{name}", schema) for name, schema in SILVER.items()}
 
@@ -245,3 +292,34 @@ def published_gold(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     if current is None:
         raise FileNotFoundError(f"nothing has been published under {root}")
     return read_gold(spark, current)
+
+
+def refresh_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Store the supplier scorecard and the stock position, both from the gold tables now published.
+
+    The published version is looked up once, so a load published meanwhile
+    cannot mix with it.  Both reports are written to a new folder and become current together.
+    Returns (report_name, row_count, total_value).
+    """
+    gold_tables = published_gold(spark, root)
+    built = {
+        "supplier_scorecard": reports.supplier_scorecard(gold_tables["fact_po_line"], gold_tables["dim_supplier"]),
+        "stock_position": reports.stock_position(gold_tables["fact_inventory_monthly"], gold_tables["dim_item"],
+                                                 gold_tables["dim_warehouse"]),
+    }
+    folder = f"{root.rstrip('/')}/reports"
+    version = f"{folder}/v-{uuid.uuid4().hex[:12]}"
+    write_tables(built, version, {})
+    storage.set_current(spark, folder, version)
+    total = lambda name, value: spark.read.parquet(f"{version}/{name}").agg(
+        F.lit(name).alias("report_name"), F.count(F.lit(1)).alias("row_count"),
+        F.sum(value).cast("decimal(38,2)").alias("total_value"))
+    return total("supplier_scorecard", "order_value").union(total("stock_position", "closing_value"))
+
+
+def stored_reports(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The reports readers currently see, both of one refresh."""
+    current = current_version(spark, f"{root.rstrip('/')}/reports")
+    if current is None:
+        raise FileNotFoundError(f"no reports have been stored under {root}")
+    return {name: spark.read.parquet(f"{current}/{name}") for name in ("supplier_scorecard", "stock_position")}

@@ -51,6 +51,11 @@ class Lakehouse:
             self.__dict__[name] = getattr(self, name).checkpoint(eager=True)
         return self
 
+    def use(self, tables: dict[str, DataFrame]) -> "Lakehouse":
+        """Take the given tables, such as stored ones, instead of building them."""
+        self.__dict__.update(tables)
+        return self
+
     # Silver
     @cached_property
     def silver_items(self) -> DataFrame:
@@ -152,19 +157,3 @@ class Lakehouse:
     @cached_property
     def dimensions(self) -> Dimensions:
         return Dimensions(self.dim_supplier, self.dim_item, self.dim_warehouse, self.dim_date)
-
-
-class GoldTables:
-    """Gold tables read back from a published (or staged) folder, one sub-folder per table."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        from supplyspark.schemas import GOLD
-        from supplyspark.sources.sinks import read_table
-
-        self.spark = spark
-        for name, schema in GOLD.items():
-            setattr(self, name, read_table(spark, f"{folder.rstrip('/')}/{name}", schema))
-
-    @property
-    def dimensions(self) -> Dimensions:
-        return Dimensions(self.dim_supplier, self.dim_item, self.dim_warehouse, self.dim_date)

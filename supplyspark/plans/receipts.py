@@ -50,13 +50,28 @@ def classify_receipts(raw: DataFrame, purchase_orders: DataFrame) -> DataFrame:
 
     `raw` is the bronze receipt table; `purchase_orders` is silver.
     """
+    return _judge(dedupe_receipts(raw), purchase_orders)
+
+
+def judge_again(classified: DataFrame, purchase_orders: DataFrame) -> DataFrame:
+    """Those classified receipts that lacked their PO line, with the reason they have against `purchase_orders`.
+
+    The reasons of all others do not depend on later orders: a copy stays a copy
+    and a bad quantity stays bad.
+    """
+    waiting = classified.where(F.col("reason") == "unknown_po_line").drop("_po_known", "reason")
+    return _judge(locate_rows(waiting), purchase_orders)
+
+
+def _judge(receipts: DataFrame, purchase_orders: DataFrame) -> DataFrame:
+    """Add `_po_known` and `reason` to de-duplicated receipts that carry the columns ROW, which it drops."""
     reason = first_matching([
         ("duplicate_receipt_id", F.col("_is_first") == F.lit(False)),
         ("non_positive_qty", F.col("_qty") <= 0),
         ("unknown_po_line", F.col("_po_known").isNull()),
         ("other", F.col("_id").isNull() | F.col("_ts").isNull() | F.col("_qty").isNull()),
     ])
-    return match_po_lines(dedupe_receipts(raw), purchase_orders).withColumn("reason", reason).drop(*ROW)
+    return match_po_lines(receipts, purchase_orders).withColumn("reason", reason).drop(*ROW)
 
 
 def match_po_lines(receipts: DataFrame, purchase_orders: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Reading landed feeds and writing tables."""
 
 from supplyspark.sources.landed import Bronze, read_landed
-from supplyspark.sources.files import ingest_csv, ingest_json, stamp_lineage
+from supplyspark.sources.files import ingest_csv, ingest_json, ingest_json_lines, stamp_lineage
 from supplyspark.sources.sinks import compact_table, current_table, read_table, replace_table, save_table
 
 __all__ = [
@@ -10,6 +10,7 @@ __all__ = [
     "current_table",
     "ingest_csv",
     "ingest_json",
+    "ingest_json_lines",
     "read_landed",
     "read_table",
     "replace_table",
