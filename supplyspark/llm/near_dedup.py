@@ -12,6 +12,10 @@ most, which is how heavily edited copies find the middle of a large group.
 
 The sketch of the union of two documents estimates their similarity and drops
 pairs that cannot reach the threshold.  The rest is decided on full sets.
+
+In a list with more documents than each one meets, a link can be missed.  The
+documents mostly in such lists are therefore searched once more, by a join that finds
+every link between groups that are still apart (`crowd_pairs`).
 """
 
 from __future__ import annotations
@@ -21,15 +25,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplyspark.llm.bloom import rows_with_keys
 from supplyspark.llm.components import connected_components
-from supplyspark.llm.text import bind, lower_ascii, words
+from supplyspark.llm.text import bind, lower_ascii, sample_rows, words
 from supplyspark.session import checkpoint_root
 
 FOLLOWING = 3  # hashes after a list's own by which the list is ordered
+MISS = 1e-8  # chance of missing a link that is small enough to need no second search
+COUNTED_SETS = 20_000  # sets in which common shingles are counted, about
+COMMON_SHINGLES = 1 << 18  # common shingles whose counts are known to every task, at most
 
 
 @dataclass(frozen=True)
@@ -80,7 +89,7 @@ def find_near_copies(documents: DataFrame, similarity: Similarity = Similarity()
     distinct = sketches.where("n_shingles > 0").groupBy(*same).agg(
         F.min(F.struct("doc_id", "smallest", "sketch")).alias("first")).select(*same, "first.*").checkpoint()
     pairs = estimated_pairs(distinct.select("doc_id", "n_shingles", "smallest", "sketch"), similarity).checkpoint()
-    groups = _linked_groups(pairs, texts, similarity)
+    groups = _linked_groups(pairs, crowded_documents(distinct, similarity).checkpoint(), texts, similarity)
     members = distinct.select(*same, "doc_id").join(groups, F.col("doc_id") == F.col("node"), "left").select(
         *same, F.coalesce("component", "doc_id").alias("group_id"))
     grouped = sketches.select("doc_id", *same).join(members, same, "left")
@@ -145,14 +154,81 @@ def _neighbours(similarity: Similarity):
     return pair
 
 
-def _linked_groups(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Components of the pairs that full sets confirm.
+def crowded_documents(sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """doc_id of the documents that may have missed a link because their lists are too long for all members to meet.
+
+    In its short lists a document meets everyone.  A similar document it did not meet would have to lack
+    all those shingles, each with a chance of 1 - percent / 100 at most, so enough short lists rule it out.
+    """
+    lists = sketches.select("doc_id", F.explode(F.slice("smallest", 1, similarity.lists)).alias("value"))
+    crowds = lists.groupBy("value").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > similarity.neighbours + 1)
+    long = lists.join(crowds, "value", "left_semi").groupBy("doc_id").agg(F.count(F.lit(1)).alias("long"))
+    short = F.least(F.col("n_shingles"), F.lit(similarity.lists)) - F.col("long")
+    return (sketches.select("doc_id", "n_shingles").join(long, "doc_id")
+            .where(F.pow(F.lit(1 - similarity.percent / 100), short) > MISS).select("doc_id"))
+
+
+def crowd_pairs(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """All pairs (a, b) of different groups in `sets` (doc_id, group_id, set) that may be similar enough.
+
+    With all sets in one order, similar sets share a shingle near the start of both: after the first
+    shared one, enough must be left in each.  Common shingles come last in the order, so a
+    passage that many documents share brings none of them together.  The counts behind the order
+    come from a sample; they decide how many pairs are compared, never which links are found.
+    The largest group at a shingle meets only the others there, so its size counts once, not squared.
+    """
+    spark, percent = sets.sparkSession, similarity.percent
+    counts = (sample_rows(sets, COUNTED_SETS).select(F.explode("set").alias("shingle")).groupBy("shingle")
+              .agg(F.count(F.lit(1)).alias("n")).where("n > 2").orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toPandas().sort_values("shingle"))
+    common = spark.sparkContext.broadcast((counts["shingle"].to_numpy(dtype=np.int64), counts["n"].to_numpy(dtype=np.int64)))
+    starts = sets.select("doc_id", "group_id", "set").mapInArrow(
+        _set_starts(common, percent), "doc_id long, group_id long, size long, shingle long, remaining long")
+    largest = (starts.groupBy("shingle", "group_id").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle")
+               .agg(F.max(F.struct("n", "group_id"))["group_id"].alias("largest"), F.count(F.lit(1)).alias("groups"))
+               .where("groups > 1").select("shingle", "largest"))
+    met = starts.join(largest, "shingle").select(*starts.columns, (F.col("group_id") == F.col("largest")).alias("in_largest")).checkpoint()
+    side = lambda rows, name: rows.select("shingle", "in_largest", *[F.col(c).alias(f"{c}_{name}") for c in ("doc_id", "group_id", "size", "remaining")])
+    # The smaller set of a pair shares more of itself, so fewer of its shingles can be the first shared one.
+    small = met.where((100 + percent) * F.col("remaining") >= 2 * percent * F.col("size")).withColumn(
+        "in_largest", F.explode(F.when(F.col("in_largest"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))))
+    enough = (100 + percent) * F.least("remaining_a", "remaining_b") >= percent * (F.col("size_a") + F.col("size_b"))
+    return (side(small, "a").join(side(met, "b"), ["shingle", "in_largest"])
+            .where((F.col("size_a") <= F.col("size_b")) & (F.col("group_id_a") != F.col("group_id_b")) & enough)
+            .select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct())
+
+
+def _set_starts(common: Broadcast, percent: int):
+    """The shingles of each set that can be the first it shares with a similar one, and how many remain from there on."""
+    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, counts = common.value
+        for batch in batches:
+            ids, groups, sets = batch.columns
+            sizes, shingles = pc.list_value_length(sets).to_numpy(zero_copy_only=False).astype(np.int64), sets.flatten().to_numpy()
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            at = np.searchsorted(known, shingles)
+            hit = np.flatnonzero(at < len(known))
+            hit = hit[known[at[hit]] == shingles[hit]]
+            n = np.zeros(len(shingles), dtype=np.int64)
+            n[hit] = counts[at[hit]]
+            shingles = shingles[np.lexsort((shingles, n, row))]
+            remaining = np.cumsum(sizes)[row] - np.arange(len(row))
+            first = np.flatnonzero(100 * remaining >= percent * sizes[row])
+            of = row[first]
+            yield pa.RecordBatch.from_arrays(
+                [ids.take(pa.array(of)), groups.take(pa.array(of)), pa.array(sizes[of]), pa.array(shingles[first]), pa.array(remaining[first])],
+                ["doc_id", "group_id", "size", "shingle", "remaining"])
+
+    return start
+
+
+def _linked_groups(pairs: DataFrame, crowded: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Components of the pairs that full sets confirm, and of all links among the `crowded` documents.
 
     Each document is first compared with its most similar partner only.  Pairs
     that this already joins need no comparison, so large groups of
     near-copies cost about one comparison per document.
     """
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(crowded).distinct()
     sets = rows_with_keys(texts, "doc_id", ids).select(
         "doc_id", shingle_hashes(F.col("text"), similarity.words).alias("set")).checkpoint()
     partner = lambda own, other: pairs.select(F.col(own).alias("own"), F.struct(F.col("estimate"), (-F.col(other)).alias("minus")).alias("with"))
@@ -164,7 +240,10 @@ def _linked_groups(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -
     apart = (pairs.select("a", "b").join(place("a"), "a", "left").join(place("b"), "b", "left")
              .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
              .join(best, ["a", "b"], "left_anti"))
-    return connected_components(groups.toDF("a", "b").union(_confirmed(apart, sets, similarity)))
+    groups = connected_components(groups.toDF("a", "b").union(_confirmed(apart, sets, similarity)))
+    crowd = (sets.join(crowded, "doc_id", "left_semi").join(groups, F.col("doc_id") == F.col("node"), "left")
+             .select("doc_id", F.coalesce("component", "doc_id").alias("group_id"), "set"))
+    return connected_components(groups.toDF("a", "b").union(_confirmed(crowd_pairs(crowd, similarity), sets, similarity)))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:

@@ -87,6 +87,17 @@ def test_near_copies_match_brute_force(corpus, size):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_near_copies_among_documents_that_share_a_passage(spark):
+    """Made-up texts: one passage makes up 85% of each, and every text has one near copy."""
+    rng, n = random.Random(11), 600
+    passage = " ".join(f"p{i}" for i in range(340))
+    own = [[f"w{rng.randrange(10**9)}" for _ in range(60)] for _ in range(n)]
+    rows = [(i, f"{passage} {' '.join(w)}", "a", "en") for i, w in enumerate(own)]
+    rows += [(n + i, f"{passage} {' '.join(w[:-2])} x{i} y{i}", "a", "en") for i, w in enumerate(own)]
+    got = find_near_copies(table(spark, rows)).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i % n for i in range(2 * n)}
+
+
 def test_mix_meets_its_targets(corpus):
     rows, docs = corpus
     plan = plan_mix(docs).collect()
