@@ -18,6 +18,7 @@ from supplyspark.llm.packing import pack_documents
 from supplyspark.llm.quality import score_documents
 from supplyspark.llm.queries import default_tokenizer
 from supplyspark.session import scratch_folder
+from supplyspark.sources.rows import in_stored_order
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,8 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenise the mix and place it in training sequences."""
-    return pack_documents(docs, default_tokenizer())
+    """Tokenise the mix and place it in training sequences, in training order."""
+    return pack_documents(in_stored_order(docs), default_tokenizer())
 
 
 STAGES = [

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from supplyspark.session import scratch_folder
 
@@ -24,3 +25,12 @@ def locate_rows(table: DataFrame) -> DataFrame:
         path = scratch_folder(table.sparkSession, "rows")
         table.write.parquet(path)
         return table.sparkSession.read.schema(table.schema).parquet(path).selectExpr(*position)
+
+
+def in_stored_order(table: DataFrame) -> DataFrame:
+    """`table` in the order in which it was written; Spark reads large files first and joins small ones.
+
+    Rows are range-partitioned and sorted by file and position.  Files are numbered, and a longer number is a higher one.
+    """
+    order = [F.length(ROW[0]), *map(F.col, ROW)]
+    return locate_rows(table).repartitionByRange(*order).sortWithinPartitions(*order).select(*table.columns)
