@@ -13,3 +13,9 @@ def test_sequences_follow_the_training_order(spark, scratch):
     order = [r.doc_id for r in packed.orderBy("sequence_id", "offset").select("doc_id").collect()]
     assert sorted(order) == list(range(8000))
     assert max(abs(place - doc) for place, doc in enumerate(order)) <= 2 * 1024  # pieces that wait at once
+
+
+def test_mix_takes_documents_without_an_id(spark, scratch):
+    rows = [(i if i % 3 else None, f"text {i}", "a") for i in range(60)]
+    mixed = corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, SCHEMA), scratch)
+    assert sorted(r.text for r in mixed.collect()) == sorted(text for _, text, _ in rows)
