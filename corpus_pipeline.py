@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from supplyspark.llm.bloom import rows_without_keys
-from supplyspark.llm.exact_dedup import find_copies
+from supplyspark.llm.exact_dedup import drop_copies
 from supplyspark.llm.mixing import mix_documents
 from supplyspark.llm.near_dedup import find_near_copies
 from supplyspark.llm.packing import pack_documents
@@ -28,9 +28,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return rows_without_keys(docs, "doc_id", scores.where("not kept").select("doc_id"))
 
 
-def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents with equal text, keep the one with the smallest doc_id; a document without doc_id stays."""
-    return rows_without_keys(docs, "doc_id", find_copies(docs).where("not kept").select("doc_id"))
+def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Of rows with equal text, keep one with the smallest doc_id; a document without doc_id stays."""
+    return drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -50,7 +50,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 STAGES = [
     ("quality classifier", keep_good),
-    ("exact dedup", drop_copies),
+    ("exact dedup", keep_one_copy),
     ("near dedup", drop_near_copies),
     ("source mix", mix_sources),
     ("packing", pack_sequences),

@@ -16,12 +16,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplyspark.llm.bloom import rows_with_keys
+from supplyspark.llm.bloom import rows_with_keys, rows_without_keys
 from supplyspark.llm.text import SPACES
 from supplyspark.session import checkpoint_root
+from supplyspark.sources.rows import ROW, locate_rows
 
 SPARE_BITS = 8
 OWNER_SIZE = 1 << 22  # documents for each owner at most, on average
@@ -68,12 +69,8 @@ def find_copies(documents: DataFrame) -> DataFrame:
     Rows without a doc_id are left out.  Rows that repeat a doc_id
     with the same text count for the group size and are kept or dropped together.
     """
-    checkpoint_root(documents.sparkSession)
-    texts = documents.where("doc_id is not null").select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.regexp_replace(F.coalesce("text", F.lit("")), SPACES, " ").alias("text"))
-    suspects = rows_with_keys(texts, "doc_id", find_suspects(texts))
-    groups = (suspects.groupBy("text").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-              .where("group_size > 1").select(F.sha2("text", 256).alias("same"), "keep_id", "group_size"))
+    texts = _even_texts(documents)
+    groups = _groups(texts, F.col("doc_id")).withColumnRenamed("first", "keep_id")
     marked = texts.select("doc_id", F.sha2("text", 256).alias("text_sha256"))
     keep_id = F.coalesce("keep_id", "doc_id")
     return marked.join(groups, F.col("text_sha256") == F.col("same"), "left").select(
@@ -81,6 +78,34 @@ def find_copies(documents: DataFrame) -> DataFrame:
         (F.col("doc_id") == keep_id).alias("kept"), "text_sha256")
 
 
+def drop_copies(documents: DataFrame) -> DataFrame:
+    """`documents` with one row for each text: of equal texts, as in `find_copies`, the one with the smallest doc_id.
+
+    Rows that repeat both doc_id and text are copies too, and the first in the stored table stays.
+    Rows without a doc_id all stay.
+    """
+    rows = locate_rows(documents)
+    texts, own = _even_texts(rows, *ROW), F.struct("doc_id", *ROW)
+    copies = (texts.select(own.alias("own"), F.sha2("text", 256).alias("text_sha256"))
+              .join(_groups(texts, own), F.col("text_sha256") == F.col("same")).where("own != first"))
+    placed = rows.withColumn("_place", F.struct(*ROW))
+    return rows_without_keys(placed, "_place", copies.select(F.struct(*[F.col("own")[c].alias(c) for c in ROW]))).select(*documents.columns)
+
+
+def _even_texts(documents: DataFrame, *others: str) -> DataFrame:
+    """doc_id, text with its white space made equal, and `others`, of the rows that have a doc_id."""
+    return documents.where("doc_id is not null").select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.regexp_replace(F.coalesce("text", F.lit("")), SPACES, " ").alias("text"), *others)
+
+
+def _groups(texts: DataFrame, order: Column) -> DataFrame:
+    """same (SHA-256), first (smallest `order`) and group_size of every text that more than one row has."""
+    checkpoint_root(texts.sparkSession)
+    suspects = rows_with_keys(texts, "doc_id", find_suspects(texts))
+    return (suspects.groupBy("text").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("group_size"))
+            .where("group_size > 1").select(F.sha2("text", 256).alias("same"), "first", "group_size"))
+
+
 def find_suspects(texts: DataFrame) -> DataFrame:
     """doc_id of every row of `texts` (doc_id, text) whose fingerprint occurs more than once."""
     spark = texts.sparkSession

@@ -19,3 +19,11 @@ def test_mix_takes_documents_without_an_id(spark, scratch):
     rows = [(i if i % 3 else None, f"text {i}", "a") for i in range(60)]
     mixed = corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, SCHEMA), scratch)
     assert sorted(r.text for r in mixed.collect()) == sorted(text for _, text, _ in rows)
+
+
+def test_a_document_loaded_twice_is_kept_once(spark, scratch):
+    rows = [(1, "one text"), (1, "one  text"), (2, "one text"), (2, "its other text"), (3, "alone"), (None, "alone"), (4, None), (4, "")]
+    docs = spark.createDataFrame([(*r, "a") for r in rows], SCHEMA).repartition(3)
+    kept = corpus_pipeline.STAGES[1][1](spark, docs, scratch).collect()
+    assert sorted((r.doc_id or 0, (r.text or "").replace("  ", " ")) for r in kept) == [
+        (0, "alone"), (1, "one text"), (2, "its other text"), (3, "alone"), (4, "")]
