@@ -97,7 +97,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, settings: SearchSettin
     (from 1), vec_id and score; ties go to the smaller vec_id, and a query with fewer candidates gets
     them all.  A vector never answers a query of its own id.  Rows that are NULL, hold a
     NULL or have no values take no part, and vectors meet only queries of their own length.  Scores must fit
-    into 64 bits.  Repeated rows are candidates of their own.
+    into 64 bits.  Repeated rows of `vectors` are candidates of their own; repeated rows of `queries` are one
+    query.  An id with different vectors is a query for each of them, and each has ranks from 1.
 
     A task holds one shard of vectors and one block of queries, whatever their totals.
     """
@@ -107,20 +108,21 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, settings: SearchSettin
     dealt = lambda number, of: F.pmod(F.xxhash64(*number), F.lit(of)).cast("int")
     vectors = vectors.where(whole).select("vec_id", "values", F.size("values").alias("length")).checkpoint()
     queries = queries.where(whole).select(F.col("vec_id").alias("query_id"), F.col("values").alias("query"),
-                                          F.size("values").alias("length")).checkpoint()
+                                          F.size("values").alias("length")).distinct().withColumn(
+        "question", F.monotonically_increasing_id()).checkpoint()
     shards, blocks = (max(1, -(-n.count() // s)) for n, s in ((vectors, settings.shard), (queries, settings.block)))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     held = vectors.withColumn("shard", dealt(["vec_id"], shards)).withColumn("block", every(blocks))
-    asked = (queries.withColumn("block", dealt(["query_id"], blocks))
-             .withColumn("home", dealt([F.lit("home"), "query_id"], shards)))
+    asked = (queries.withColumn("block", dealt(["question"], blocks))
+             .withColumn("home", dealt([F.lit("home"), "question"], shards)))
     first = _visit(held, asked.withColumn("shard", F.col("home")).withColumn("bound", F.lit(LOWEST)), k, settings).checkpoint()
-    bounds = (first.groupBy("query_id").agg(F.count(F.lit(1)).alias("n"), F.min("score").alias("kth"))
-              .where(F.col("n") >= k).select(F.col("query_id").alias("known_id"), "kth"))
-    onward = (asked.join(bounds, F.col("query_id") == F.col("known_id"), "left")
-              .select("query_id", "query", "length", "block", "home", F.coalesce("kth", F.lit(LOWEST)).alias("bound"))
+    bounds = (first.groupBy("question").agg(F.count(F.lit(1)).alias("n"), F.min("score").alias("kth"))
+              .where(F.col("n") >= k).select(F.col("question").alias("known"), "kth"))
+    onward = (asked.join(bounds, F.col("question") == F.col("known"), "left")
+              .select("question", "query_id", "query", "length", "block", "home", F.coalesce("kth", F.lit(LOWEST)).alias("bound"))
               .withColumn("shard", every(shards)).where("shard != home"))
     found = first.union(_visit(held, onward, k, settings))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("question").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
@@ -128,17 +130,18 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, settings: SearchSettin
 def _visit(held: DataFrame, asked: DataFrame, k: int, settings: SearchSettings) -> DataFrame:
     """Each shard's answers to the queries sent to it."""
     def answer(shard: pa.Table, block: pa.Table) -> pa.Table:
-        found: list[tuple[int, int, int]] = []
+        found: list[tuple[int, int, int, int]] = []
         if len(shard) and len(block):
             ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["values"])
             tree = build_tree(ids, vectors, settings.leaf)
-            for own_id, query, bound in zip(block["query_id"].to_pylist(), _matrix(block["query"]), block["bound"].to_pylist(), strict=True):
-                found += [(own_id, -minus_id, score) for score, minus_id in search(tree, ids, vectors, query, own_id, k, bound)]
-        columns = list(zip(*found, strict=True)) or [(), (), ()]
-        return pa.table({name: pa.array(c, pa.int64()) for name, c in zip(("query_id", "vec_id", "score"), columns, strict=True)})
+            asking = (block[c].to_pylist() for c in ("question", "query_id", "bound"))
+            for question, own_id, bound, query in zip(*asking, _matrix(block["query"]), strict=True):
+                found += [(question, own_id, -minus_id, score) for score, minus_id in search(tree, ids, vectors, query, own_id, k, bound)]
+        columns = list(zip(*found, strict=True)) or [(), (), (), ()]
+        return pa.table({name: pa.array(c, pa.int64()) for name, c in zip(("question", "query_id", "vec_id", "score"), columns, strict=True)})
 
     keys = ["length", "shard", "block"]
-    return held.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(answer, "query_id long, vec_id long, score long")
+    return held.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(answer, "question long, query_id long, vec_id long, score long")
 
 
 def _matrix(lists: pa.ChunkedArray) -> np.ndarray:

@@ -72,3 +72,15 @@ def test_top_k_matches_brute_force(spark):
         scores = values @ values[q]
         assert got[q] == [(i, scores[i]) for i in np.lexsort((np.arange(400), -scores)) if i != q][:5]
     assert top_k(vectors.limit(0), vectors.limit(0), 5).count() == 0
+
+
+def test_a_repeated_query_is_answered_once(spark):
+    rng = np.random.default_rng(2)
+    values = rng.integers(-99, 99, (60, 4))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, values array<long>")
+    first, other = vectors.where("vec_id = 7"), vectors.where("vec_id = 8").selectExpr("7L as vec_id", "values")
+    best = lambda q: [(rank, i, (values @ values[q])[i]) for rank, i in enumerate(
+        [i for i in np.lexsort((np.arange(60), -(values @ values[q]))) if i != 7][:5], 1)]
+    ask = lambda queries: sorted((r.rank, r.vec_id, r.score) for r in top_k(vectors, queries, 5, SearchSettings(shard=20)).collect())
+    assert ask(first.union(first)) == best(7)
+    assert ask(first.union(other).union(first)) == sorted(best(7) + best(8))
