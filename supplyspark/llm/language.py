@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from supplyspark.llm.text import sample_rows
+from supplyspark.llm.text import sample_groups
 
 UNKNOWN = "und"
 MOST_LANGUAGES = 63  # bits of a slot's mask, which is a signed long in tables
@@ -27,7 +27,7 @@ MOST_LANGUAGES = 63  # bits of a slot's mask, which is a signed long in tables
 
 @dataclass(frozen=True)
 class FilterSettings:
-    """sample: about how many labelled documents are learned from at most.
+    """sample: about how many labelled documents are learned from at most; rare languages are learned whole.
     slots: size of the filter, 8 bytes each; hashes: slots per n-gram.
     share: an n-gram belongs to a language if its rate there is at least this share of its highest rate in any."""
 
@@ -81,14 +81,15 @@ def train(labelled: DataFrame, settings: FilterSettings = FilterSettings()) -> L
 
     Counting is distributed; what reaches the driver is at most one row per slot and one per language.
     """
-    known = sample_rows(labelled.where("text is not null and lang is not null").select("text", "lang"), settings.sample)
+    known = labelled.where("text is not null and lang is not null").select("text", "lang")
+    sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).limit(MOST_LANGUAGES + 1).collect()}
+    if len(sizes) > MOST_LANGUAGES:
+        raise ValueError(f"a filter holds {MOST_LANGUAGES} languages at most")
+    known = sample_groups(known, "lang", sizes, settings.sample)
     counts = (known.mapInArrow(_count, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")).checkpoint())
-    totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).orderBy("lang")
-              .limit(MOST_LANGUAGES + 1).collect()}
+    totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     languages = tuple(sorted(totals))
-    if len(languages) > MOST_LANGUAGES:
-        raise ValueError(f"a filter holds {MOST_LANGUAGES} languages at most")
     masks = np.zeros(settings.slots, dtype=np.int64)
     if languages:
         rate = F.element_at(F.create_map(*[F.lit(x) for k in languages for x in (k, 1.0 / totals[k])]), F.col("lang")) * F.col("n")

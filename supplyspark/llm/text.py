@@ -37,3 +37,14 @@ def sample_rows(rows: DataFrame, most: int) -> DataFrame:
     """About `most` random rows, or all of them if there are no more; each partition draws its own."""
     total = rows.count()
     return rows if total <= most else rows.sample(most / total, seed=0)
+
+
+def sample_groups(rows: DataFrame, column: str, sizes: dict[str, int], most: int) -> DataFrame:
+    """About `most` random rows, as even as `sizes` (rows for each value of `column`) allow; small groups stay whole."""
+    left, level = most, 0.0
+    for i, size in enumerate(sorted(sizes.values())):
+        level = left / (len(sizes) - i)
+        if size > level:
+            return rows.sampleBy(column, {k: min(1.0, level / n) for k, n in sizes.items()}, seed=0)
+        left -= size
+    return rows

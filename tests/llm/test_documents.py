@@ -151,6 +151,13 @@ def test_language_of_held_out_texts(spark):
     assert len(got) == 63 and all(r.lang_pred == r.truth and 0 <= r.score <= 1 for r in got)
 
 
+def test_a_rare_language_is_learned(spark):
+    rows = [("abra kadab zorba", "x")] * 8000 + [("öner ülmek şimdi", "y")] * 20
+    model = train(spark.createDataFrame(rows, "text string, lang string"), FilterSettings(sample=60, slots=1 << 14))
+    got = identify(spark.createDataFrame([("şimdi öner",), ("zorba abra",)], "text string"), model).collect()
+    assert [r.lang_pred for r in got] == ["y", "x"]
+
+
 def test_quality_of_held_out_documents(spark):
     rng = random.Random(7)
     good, bad = ["river", "stone", "cloud", "mild"], ["BUY!!", "$$$", "WIN!!", "###"]
