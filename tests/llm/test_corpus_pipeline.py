@@ -6,10 +6,11 @@ SCHEMA = "doc_id long, text string, source string"
 
 
 def test_sequences_follow_the_training_order(spark, scratch):
-    first, second = ([(i, "word", "a") for i in ids] for ids in (range(1500), range(1500, 8000)))
-    parts = [spark.createDataFrame(rows, SCHEMA).coalesce(1) for rows in (first, second)]
-    parts[0].union(parts[1]).write.parquet(f"{scratch}/mix")
-    packed = corpus_pipeline.pack_sequences(spark, spark.read.parquet(f"{scratch}/mix"), scratch)
+    files = spark.sparkContext.parallelize([range(1500), range(1500, 8000)], 2).flatMap(lambda ids: [(i, "word", "a") for i in ids])
+    spark.createDataFrame(files, SCHEMA).write.parquet(f"{scratch}/mix")
+    mix = spark.read.parquet(f"{scratch}/mix")
+    assert len(mix.inputFiles()) == 2
+    packed = corpus_pipeline.pack_sequences(spark, mix, scratch)
     order = [r.doc_id for r in packed.orderBy("sequence_id", "offset").select("doc_id").collect()]
     assert sorted(order) == list(range(8000))
     assert max(abs(place - doc) for place, doc in enumerate(order)) <= 2 * 1024  # pieces that wait at once
