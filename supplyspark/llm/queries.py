@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyspark.llm.exact_dedup import find_copies
+from supplyspark.llm.importance import resample
 from supplyspark.llm.language import identify, train
+from supplyspark.llm.licences import scan_licences
 from supplyspark.llm.mixing import plan_mix
 from supplyspark.llm.near_dedup import Similarity, find_near_copies
 from supplyspark.llm.nearest import top_k
@@ -75,6 +77,16 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def licence_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return scan_licences(_table(spark, folder, "documents"))
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark's."""
+    return resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
 def default_tokenizer() -> str:
     """The 50,257-entry byte-level vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
