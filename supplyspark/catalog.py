@@ -21,6 +21,7 @@ from supplyspark.plans import (
     profile,
     quality,
     reports,
+    restatement,
     risk,
     stock_close,
     stored,
@@ -28,7 +29,7 @@ from supplyspark.plans import (
 )
 from supplyspark.plans.layers import Lakehouse
 from supplyspark.schemas import GOLD, SILVER
-from supplyspark.session import checkpoint_root, scratch_folder
+from supplyspark.session import scratch_folder, table_home
 from supplyspark.sources.sinks import compact_table, replace_table
 
 
@@ -37,8 +38,8 @@ def _model(spark: SparkSession, folder: str) -> Lakehouse:
 
 
 def table_folder(spark: SparkSession, name: str) -> str:
-    """Where this session keeps the versions of a silver or gold table; read it with `current_table`."""
-    return f"{checkpoint_root(spark)}/tables/{name}"
+    """Where the versions of a silver or gold table are kept; any application reads it with `current_table`."""
+    return f"{table_home(spark)}/{name}"
 
 
 def _replace(spark: SparkSession, name: str, table: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def silver_purchase_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_stock_issues(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).silver_stock_issues
+    return _replace(spark, "silver_stock_issues", _model(spark, folder).silver_stock_issues)
 
 
 def receipt_classification(spark: SparkSession, folder: str) -> DataFrame:
@@ -374,15 +375,8 @@ def receipt_running_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def dense_monthly_stock(spark: SparkSession, folder: str) -> DataFrame:
     """Dense monthly balances up to the newest month in the inventory fact (read first, one value)."""
-    m = _model(spark, folder)
-    # The newest month is read before the expansion; materialising the fact once keeps that read
-    # from building the whole inventory twice.
-    checkpoint_root(spark)
-    inventory = m.fact_inventory_monthly.checkpoint(eager=True)
-    last = inventory.agg(F.max("year_month")).first()[0]
-    if last is None:
-        return analysis.dense_monthly_stock(inventory, 0).limit(0)
-    return analysis.dense_monthly_stock(inventory, int(last))
+    # Materialising the fact keeps that read from building the whole inventory twice.
+    return analysis.dense_stock_to_date(_shared(spark, folder, "fact_inventory_monthly").fact_inventory_monthly)
 
 
 def monthly_stock_close(spark: SparkSession, folder: str) -> DataFrame:
@@ -420,23 +414,20 @@ def raw_feed_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def rebuild_from_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Store a full load by table name, then rebuild the purchase orders and what depends on them from there."""
-    tables = f"{checkpoint_root(spark)}/tables"
-    stored.store_load(spark, _model(spark, folder).bronze, tables)
-    return stored.rebuild(spark, tables, "silver_purchase_orders")
+    stored.store_load(spark, _model(spark, folder).bronze, table_home(spark))
+    return stored.rebuild(spark, table_home(spark), "silver_purchase_orders")
 
 
 def silver_build(spark: SparkSession, folder: str) -> DataFrame:
-    m = _model(spark, folder)
-    paths = jobs.silver_build(spark, m.bronze, scratch_folder(spark, "silver"))
-    return jobs.row_counts(spark, {name: spark.read.parquet(p) for name, p in paths.items()})
+    """Write all silver tables, each in place of its previous version."""
+    names = [name for name in stored.INPUTS if name in SILVER]
+    return jobs.row_counts(spark, stored.store_tables(_model(spark, folder), names, table_home(spark)))
 
 
 def gold_build(spark: SparkSession, folder: str) -> DataFrame:
-    m = _model(spark, folder)
-    work = scratch_folder(spark, "lakehouse")
-    jobs.silver_build(spark, m.bronze, f"{work}/silver")
-    paths = jobs.gold_build(spark, jobs.read_silver(spark, f"{work}/silver"), f"{work}/gold")
-    return jobs.row_counts(spark, {name: spark.read.parquet(p) for name, p in paths.items()})
+    """Write the calendar, the dimensions and the facts from freshly written silver tables."""
+    written = stored.store_tables(_model(spark, folder), list(stored.INPUTS), table_home(spark))
+    return jobs.row_counts(spark, {name: table for name, table in written.items() if name in GOLD})
 
 
 def export_gold(spark: SparkSession, folder: str) -> DataFrame:
@@ -474,6 +465,18 @@ def fifo_stock_valuation(spark: SparkSession, folder: str) -> DataFrame:
                                     m.silver_items, m.silver_warehouses)
 
 
+def issued_stock_cost_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return valuation.issued_stock_cost(m.silver_goods_receipts, m.silver_purchase_orders, m.silver_stock_issues,
+                                       m.silver_items, m.silver_warehouses)
+
+
+def restated_stock_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    m = _shared(spark, folder, "classified_receipts", "fact_inventory_monthly")
+    return restatement.restated_stock(m.fact_inventory_monthly, m.classified_receipts, m.silver_purchase_orders,
+                                      m.dim_item, m.dim_warehouse)
+
+
 def late_delivery_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Train before 2025-04-01, score later lines, and save the model under the checkpoint folder."""
     import datetime as dt

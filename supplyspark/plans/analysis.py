@@ -268,6 +268,12 @@ def dense_monthly_stock(inventory: DataFrame, last_month: int) -> DataFrame:
     )
 
 
+def dense_stock_to_date(inventory: DataFrame) -> DataFrame:
+    """`dense_monthly_stock` up to the newest month in `inventory`, which is read first and should be stored."""
+    last = inventory.agg(F.max("year_month")).first()[0]
+    return dense_monthly_stock(inventory, int(last)) if last is not None else dense_monthly_stock(inventory, 0).limit(0)
+
+
 def receipt_running_totals(receipts: DataFrame, purchase_orders: DataFrame) -> DataFrame:
     """Per accepted receipt of a uniquely keyed PO line: running received quantity and completion.
 

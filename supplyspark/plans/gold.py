@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from supplyspark.functions import date_key, days_between, fiscal_year, year_month
@@ -85,26 +85,24 @@ def _flag(condition) -> F.Column:
     return F.when(F.coalesce(condition, F.lit(False)), 1).otherwise(0).cast("int")
 
 
-def fact_po_line(purchase_orders: DataFrame, rollup: DataFrame, suppliers: DataFrame, items: DataFrame,
-                 warehouses: DataFrame) -> DataFrame:
-    """One row per PO line whose three codes match the dimensions, with delivery measures.
-
-    `rollup` is `receipt_rollup`; the dimensions are keyed.  Undelivered lines
-    keep NULL receipt dates, zero quantities and 0 flags (an undelivered line
-    ordering 0 or less is still in full).
-    """
-    received = F.coalesce(F.col("received_qty"), F.lit(0)).cast("long")
-    by_promise = F.coalesce(F.col("received_by_promise_qty"), F.lit(0))
-    lines = (
+def received_lines(purchase_orders: DataFrame, rollup: DataFrame, suppliers: DataFrame, items: DataFrame,
+                   warehouses: DataFrame) -> DataFrame:
+    """PO lines whose three codes match the dimensions, with their keys and what `rollup` says about their receipts."""
+    return (
         purchase_orders.join(rollup, PO_KEY, "left")
         .join(suppliers.select("supplier_code", "supplier_key"), "supplier_code")
         .join(items.select("item_code", "item_key"), "item_code")
         .join(warehouses.select("warehouse_code", "warehouse_key"), "warehouse_code")
     )
-    return lines.select(
-        "po_number", "po_line", "supplier_key", "item_key", "warehouse_key",
-        "order_date", "promised_date", "ordered_qty", "unit_price",
-        "first_receipt_date", "last_receipt_date",
+
+
+def delivery_columns() -> list[Column]:
+    """The columns of the PO-line fact, from those of `received_lines`."""
+    received = F.coalesce(F.col("received_qty"), F.lit(0)).cast("long")
+    by_promise = F.coalesce(F.col("received_by_promise_qty"), F.lit(0))
+    return [
+        *[F.col(c) for c in ("po_number", "po_line", "supplier_key", "item_key", "warehouse_key", "order_date", "promised_date",
+                             "ordered_qty", "unit_price", "first_receipt_date", "last_receipt_date")],
         (F.col("ordered_qty") * F.col("unit_price")).cast("decimal(18,2)").alias("order_value"),
         received.alias("received_qty"),
         (received * F.col("unit_price")).cast("decimal(18,2)").alias("received_value"),
@@ -113,7 +111,18 @@ def fact_po_line(purchase_orders: DataFrame, rollup: DataFrame, suppliers: DataF
         _flag(received >= F.col("ordered_qty")).alias("is_in_full"),
         _flag(by_promise >= F.col("ordered_qty")).alias("is_otif"),
         date_key("order_date").alias("order_date_key"),
-    )
+    ]
+
+
+def fact_po_line(purchase_orders: DataFrame, rollup: DataFrame, suppliers: DataFrame, items: DataFrame,
+                 warehouses: DataFrame) -> DataFrame:
+    """One row per PO line whose three codes match the dimensions, with delivery measures.
+
+    `rollup` is `receipt_rollup`; the dimensions are keyed.  Undelivered lines
+    keep NULL receipt dates, zero quantities and 0 flags (an undelivered line
+    ordering 0 or less is still in full).
+    """
+    return received_lines(purchase_orders, rollup, suppliers, items, warehouses).select(*delivery_columns())
 
 
 def stock_movements(receipts: DataFrame, purchase_orders: DataFrame, issues: DataFrame) -> DataFrame:
@@ -154,19 +163,18 @@ def monthly_movements(receipts: DataFrame, purchase_orders: DataFrame, issues: D
     )
 
 
-def fact_inventory_monthly(monthly: DataFrame, items: DataFrame, warehouses: DataFrame) -> DataFrame:
-    """Monthly flow and running closing balance per item and warehouse, months with movement only.
-
-    The balance runs from zero over the pair's months (each pair has at most
-    one row per month, so window partitions are bounded by the date span).
-    Stock value uses the item's current unit cost.
-    """
-    pair = Window.partitionBy("item_key", "warehouse_key").orderBy("year_month").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    keyed = (
+def keyed_movements(monthly: DataFrame, items: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """Monthly movements of known items and warehouses, with their keys and the item's unit cost."""
+    return (
         monthly.join(items.select("item_code", "item_key", "unit_cost"), "item_code")
         .join(warehouses.select("warehouse_code", "warehouse_key"), "warehouse_code")
     )
+
+
+def running_balances(keyed: DataFrame) -> DataFrame:
+    """Closing quantity and value after each month of `keyed` (keys, year_month, qty_in, qty_out, unit_cost)."""
+    pair = Window.partitionBy("item_key", "warehouse_key").orderBy("year_month").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
     closing = F.sum(F.col("qty_in") - F.col("qty_out")).over(pair).cast("long")
     return keyed.select(
         "item_key", "warehouse_key", "year_month", "qty_in", "qty_out", "unit_cost",
@@ -175,3 +183,13 @@ def fact_inventory_monthly(monthly: DataFrame, items: DataFrame, warehouses: Dat
         "item_key", "warehouse_key", "year_month", "qty_in", "qty_out", "closing_qty",
         (F.col("closing_qty") * F.col("unit_cost")).cast("decimal(18,2)").alias("closing_value"),
     )
+
+
+def fact_inventory_monthly(monthly: DataFrame, items: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """Monthly flow and running closing balance per item and warehouse, months with movement only.
+
+    The balance runs from zero over the pair's months (each pair has at most
+    one row per month, so window partitions are bounded by the date span).
+    Stock value uses the item's current unit cost.
+    """
+    return running_balances(keyed_movements(monthly, items, warehouses))

@@ -50,7 +50,17 @@ def classify_receipts(raw: DataFrame, purchase_orders: DataFrame) -> DataFrame:
 
     `raw` is the bronze receipt table; `purchase_orders` is silver.
     """
-    return _judge(dedupe_receipts(raw), purchase_orders)
+    return classify_copies(dedupe_receipts(raw), purchase_orders)
+
+
+def against_earlier(copies: DataFrame, earlier: DataFrame) -> DataFrame:
+    """De-duplicated receipts in which the first copy of an id is no first copy if `earlier` (receipt_id) has the id.
+
+    Only first copies, one per id, are matched, so ids with many copies meet in no task.
+    """
+    seen = earlier.select(F.col("receipt_id").alias("_id"), F.lit(True).alias("_seen"))
+    firsts = copies.where("_is_first").join(seen, "_id", "left").withColumn("_is_first", F.col("_seen").isNull())
+    return copies.where("_is_first is null or not _is_first").unionByName(firsts.select(*copies.columns))
 
 
 def judge_again(classified: DataFrame, purchase_orders: DataFrame) -> DataFrame:
@@ -60,10 +70,10 @@ def judge_again(classified: DataFrame, purchase_orders: DataFrame) -> DataFrame:
     and a bad quantity stays bad.
     """
     waiting = classified.where(F.col("reason") == "unknown_po_line").drop("_po_known", "reason")
-    return _judge(locate_rows(waiting), purchase_orders)
+    return classify_copies(locate_rows(waiting), purchase_orders)
 
 
-def _judge(receipts: DataFrame, purchase_orders: DataFrame) -> DataFrame:
+def classify_copies(receipts: DataFrame, purchase_orders: DataFrame) -> DataFrame:
     """Add `_po_known` and `reason` to de-duplicated receipts that carry the columns ROW, which it drops."""
     reason = first_matching([
         ("duplicate_receipt_id", F.col("_is_first") == F.lit(False)),

@@ -45,6 +45,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def table_home(spark: SparkSession) -> str:
+    """Where tables live under their names: in the configured warehouse, which outlives the application."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/supplyspark"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, run-private folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -54,11 +54,15 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return "\n".join(lines)
 
 
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in `folder`; none if it does not exist."""
+    fs, p = _fs(spark, folder)
+    return [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+
+
 def _versions(spark: SparkSession, folder: str) -> list[int]:
     """Numbers of the pointer files in `folder`, ascending."""
-    fs, p = _fs(spark, folder)
-    names = [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
-    return sorted(int(n[len(POINTER):]) for n in names if n.startswith(POINTER) and n[len(POINTER):].isdigit())
+    return sorted(int(n[len(POINTER):]) for n in names(spark, folder) if n.startswith(POINTER) and n[len(POINTER):].isdigit())
 
 
 def set_current(spark: SparkSession, folder: str, target: str) -> None:

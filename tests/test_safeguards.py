@@ -66,7 +66,7 @@ def test_otif_change_needs_no_calendar_column(spark, by):
     assert len(rows) >= 1 and rows[0].otif_change_pts is not None
 
 
-@pytest.mark.parametrize("name", ["silver_items", "silver_receipts_quarantine", "dim_supplier", "fact_po_line"])
+@pytest.mark.parametrize("name", ["silver_items", "silver_stock_issues", "silver_receipts_quarantine", "dim_supplier", "fact_po_line"])
 def test_a_table_is_written_and_a_second_run_replaces_it(spark, name):
     from supplyspark import catalog
     from tests.compare import data_folder, normalise
