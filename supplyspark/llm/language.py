@@ -1,6 +1,7 @@
 """Language identification with language-bitmask n-gram filters.
 
-The filter is a Bloom filter whose every slot holds one bit per language.  A
+The filter is a Bloom filter whose every slot holds one bit per language, in as many
+words as there are languages for.  A
 lookup takes an n-gram's slots, joins their masks with AND and so returns all
 languages that contain the n-gram at once.  Over a text, each language's hits
 are counted, corrected for the hits that its filling would give by chance, and
@@ -22,33 +23,39 @@ from pyspark.sql.types import StructType
 from supplyspark.llm.text import sample_groups
 
 UNKNOWN = "und"
-MOST_LANGUAGES = 63  # bits of a slot's mask, which is a signed long in tables
+WORD_BITS = 63  # languages in one word of a slot's mask, which is a signed long in tables
 
 
 @dataclass(frozen=True)
 class FilterSettings:
     """sample: about how many labelled documents are learned from at most; rare languages are learned whole.
-    slots: size of the filter, 8 bytes each; hashes: slots per n-gram.
-    share: an n-gram belongs to a language if its rate there is at least this share of its highest rate in any."""
+    slots: size of the filter, 8 bytes each for every 63 languages; hashes: slots per n-gram.
+    share: an n-gram belongs to a language if its rate there is at least this share of its highest rate in any.
+    least: how often a language must show an n-gram, once it has shown `settled` n-grams; before, once is enough."""
 
     sample: int = 20_000
     slots: int = 1 << 18
     hashes: int = 3
     share: float = 0.5
     least: int = 3
+    settled: int = 100_000
 
 
 @dataclass(frozen=True)
 class LanguageFilter:
-    """masks: languages per slot, as bits in the order of `languages`."""
+    """masks: a row per slot; language i of `languages` has bit i % 63 of word i // 63."""
 
     languages: tuple[str, ...]
     masks: np.ndarray
     hashes: int
 
+    def shares(self, found: np.ndarray) -> np.ndarray:
+        """Share of the rows of `found`, masks like those of the filter, that have each language's bit."""
+        return np.array([((found[:, i // WORD_BITS] >> (i % WORD_BITS)) & 1).mean() for i in range(len(self.languages))])
+
     def chance(self) -> np.ndarray:
         """Share of unknown n-grams that each language seems to contain."""
-        return np.array([((self.masks >> i) & 1).mean() ** self.hashes for i in range(len(self.languages))])
+        return self.shares(self.masks) ** self.hashes
 
 
 @cache
@@ -79,34 +86,35 @@ def _slots(grams: np.ndarray, number: int, slots: int) -> np.ndarray:
 def train(labelled: DataFrame, settings: FilterSettings = FilterSettings()) -> LanguageFilter:
     """Learn the filter from `labelled` (text, lang); rows with a NULL in either are left out.
 
-    Counting is distributed; what reaches the driver is at most one row per slot and one per language.
+    Counting is distributed; what reaches the driver is one row per language and one per filled word of the filter.
     """
     known = labelled.where("text is not null and lang is not null").select("text", "lang")
-    sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).limit(MOST_LANGUAGES + 1).collect()}
-    if len(sizes) > MOST_LANGUAGES:
-        raise ValueError(f"a filter holds {MOST_LANGUAGES} languages at most")
+    sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     known = sample_groups(known, "lang", sizes, settings.sample)
     counts = (known.mapInArrow(_count, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")).checkpoint())
     totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     languages = tuple(sorted(totals))
-    masks = np.zeros(settings.slots, dtype=np.int64)
+    masks = np.zeros((settings.slots, len(languages) // WORD_BITS + 1), dtype=np.int64)
     if languages:
-        rate = F.element_at(F.create_map(*[F.lit(x) for k in languages for x in (k, 1.0 / totals[k])]), F.col("lang")) * F.col("n")
-        bit = F.element_at(F.create_map(*[F.lit(x) for i, k in enumerate(languages) for x in (k, 1 << i)]), F.col("lang"))
-        rated = counts.where(F.col("n") >= settings.least).select("gram", bit.cast("long").alias("bit"), rate.alias("rate"))
+        own = lambda values: F.element_at(F.create_map(*[F.lit(x) for pair in zip(languages, values, strict=True) for x in pair]), F.col("lang"))
+        least = own([settings.least if totals[k] >= settings.settled else 1 for k in languages])
+        rated = counts.where(F.col("n") >= least).select(
+            "gram", own(list(range(len(languages)))).alias("number"), (F.col("n") * own([1.0 / totals[k] for k in languages])).alias("rate"))
         highest = rated.groupBy("gram").agg(F.max("rate").alias("highest"))
-        own = rated.join(highest, "gram").where(F.col("rate") >= settings.share * F.col("highest"))
+        typical = rated.join(highest, "gram").where(F.col("rate") >= settings.share * F.col("highest"))
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 grams = batch.column(0).to_numpy().astype(np.uint64)
                 slots = np.concatenate([_slots(grams, i, settings.slots) for i in range(settings.hashes)])
-                bits = np.tile(batch.column(1).to_numpy(), settings.hashes)
-                yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(bits)], ["slot", "bit"])
+                numbers = np.tile(batch.column(1).to_numpy().astype(np.int64), settings.hashes)
+                yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(numbers // WORD_BITS), pa.array(np.int64(1) << numbers % WORD_BITS)],
+                                                 ["slot", "word", "bit"])
 
-        filled = own.select("gram", "bit").mapInArrow(place, "slot long, bit long").groupBy("slot").agg(F.bit_or("bit").alias("mask")).toPandas()
-        masks[filled["slot"].to_numpy(dtype=np.int64)] = filled["mask"].to_numpy(dtype=np.int64)
+        filled = (typical.select("gram", "number").mapInArrow(place, "slot long, word long, bit long")
+                  .groupBy("slot", "word").agg(F.bit_or("bit").alias("mask")).toPandas().astype(np.int64))
+        masks[filled["slot"].to_numpy(), filled["word"].to_numpy()] = filled["mask"].to_numpy()
     return LanguageFilter(languages, masks, settings.hashes)
 
 
@@ -155,7 +163,6 @@ def _decide(text: str | None, model: LanguageFilter, chance: np.ndarray) -> tupl
     found = model.masks[_slots(grams, 0, len(model.masks))]
     for i in range(1, model.hashes):
         found &= model.masks[_slots(grams, i, len(model.masks))]
-    hits = np.array([np.count_nonzero(found & (1 << i)) for i in range(len(model.languages))]) / len(grams)
-    true = np.clip((hits - chance) / (1 - chance + 1e-12), 0.0, 1.0)
+    true = np.clip((model.shares(found) - chance) / (1 - chance + 1e-12), 0.0, 1.0)
     best = int(np.argmax(true))
     return model.languages[best], float(true[best] / true.sum()) if true[best] else 0.0

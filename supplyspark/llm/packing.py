@@ -11,8 +11,10 @@ batch and a bounded pool of pieces.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 # Split pattern of the byte-level vocabularies in rank files.
 BYTE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+LONG_BLANKS = 100_000  # white space characters in a row; the rank files' encoder gives up on a million
 
 
 @dataclass(frozen=True)
@@ -30,7 +33,7 @@ class Limits:
     """What one sequence may hold."""
 
     tokens: int = 1024
-    segments: int = 256
+    segments: int = 1024
     loss_tokens: int = 1024
 
 
@@ -56,7 +59,8 @@ class Piece:
 def load_encoder(path: str):
     """A function from a text to its token ids, for a tokenizers (.json) or rank (.tiktoken) file.
 
-    Rank files hold the same vocabularies and give the same ids several times as fast.
+    Rank files hold the same vocabularies and give the same ids several times as fast.  They cannot
+    encode very long runs of white space, so texts with such runs go through the .json file beside them.
     """
     if path.endswith(".json"):
         from tokenizers import Tokenizer
@@ -70,7 +74,11 @@ def load_encoder(path: str):
     encoding = tiktoken.Encoding("ranks", pat_str=BYTE_PATTERN, mergeable_ranks=ranks,
                                  special_tokens={END_OF_TEXT: len(ranks)})
 
+    beside = cache(lambda: load_encoder(path.removesuffix(".tiktoken") + ".json"))
+
     def encode(text: str) -> list[int]:
+        if len(text) >= LONG_BLANKS and any(m.end() - m.start() >= LONG_BLANKS for m in re.finditer(r"\s+", text)):
+            return beside()(text)
         return encoding.encode(text, allowed_special="all") if END_OF_TEXT in text else encoding.encode_ordinary(text)
 
     return encode
@@ -150,8 +158,8 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, limits: Limits = L
     A document is its text's ids and `end_id`; with `prompt`, the ids of that
     column come first and bear no loss.  NULL text counts as empty, which leaves `end_id` alone.
     Documents of any length are cut freely, and each token lies in exactly one
-    piece.  Only the last sequence of a partition can be short; it is split into lengths that are powers of
-    two.  Repeated rows are packed again, a NULL doc_id stays NULL, and other columns are
+    piece.  A sequence is short only if it has reached another limit than that of tokens, or as the last of a
+    partition, which is split into lengths that are powers of two.  Repeated rows are packed again, a NULL doc_id stays NULL, and other columns are
     ignored.  Every executor must be able to open `tokenizer_file`.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from supplyspark.llm.exact_dedup import find_copies, golomb_decode, golomb_encode
 from supplyspark.llm.language import FilterSettings, identify, train
@@ -17,6 +18,7 @@ from supplyspark.llm.mixing import Curriculum, mix_documents, plan_mix
 from supplyspark.llm.near_dedup import Similarity, find_near_copies
 from supplyspark.llm.packing import Limits, load_encoder, pack_documents
 from supplyspark.llm.quality import score_documents
+from supplyspark.llm.queries import default_tokenizer
 
 # Extra columns have names that the operations use themselves.
 SCHEMA = "doc_id long, text string, source string, lang string, key string, row string, hit boolean"
@@ -175,3 +177,22 @@ def test_empty_tables(spark):
     for made in (find_copies(docs), find_near_copies(docs), plan_mix(docs), mix_documents(docs), pack_documents(docs, path),
                  score_documents(docs, labels, "source", "lang"), identify(docs, train(docs.select("text", "lang")))):
         assert made.count() == 0
+
+
+def test_many_languages_and_one_with_a_single_short_document(spark):
+    # Made-up languages: each has its own pair of letters.
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    spell = lambda i: " ".join([letters[i // 9] * 2 + letters[17 + i % 9] * 2] * 40)
+    rows = [(i, spell(i), f"l{i:02d}") for i in range(70) for _ in range(3)] + [(70, "Øåæ øvre åsen", "rare")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r["doc_id"]: r["lang_pred"] for r in identify(table, train(table)).collect()}
+    assert found == {i: lang for i, _, lang in rows}
+
+
+def test_packing_takes_long_runs_of_blanks_and_fills_sequences_with_short_documents(spark):
+    blanks = spark.createDataFrame([(0, " " * 1_500_000 + "end"), (1, "a" + "\n" * 1_500_000)], "doc_id long, text string")
+    assert {r["doc_id"]: r["n"] == r["total"] for r in pack_documents(blanks, default_tokenizer()).groupBy("doc_id").agg(
+        F.sum("length").alias("n"), F.max("doc_tokens").alias("total")).collect()} == {0: True, 1: True}
+    short = spark.range(5000, numPartitions=1).select(F.col("id").alias("doc_id"), F.lit("two words").alias("text"))
+    lengths = [r["n"] for r in pack_documents(short, default_tokenizer()).groupBy("sequence_id").agg(F.sum("length").alias("n")).collect()]
+    assert all(n == 1024 or n & (n - 1) == 0 for n in lengths) and lengths.count(1024) == 5000 * 3 // 1024
