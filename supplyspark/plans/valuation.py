@@ -23,11 +23,11 @@ from supplyspark.operators.prefix import running_sum
 PAIR = ["item_code", "warehouse_code"]
 
 
-def receipt_layers(receipts: DataFrame, purchase_orders: DataFrame) -> DataFrame:
-    """One layer per accepted receipt and matching PO row: pair, day, quantity and unit price."""
+def receipt_layers(receipts: DataFrame, purchase_orders: DataFrame, when: str = "receipt_date") -> DataFrame:
+    """One layer per accepted receipt and matching PO row: pair, day or time (the column `when`), quantity and unit price."""
     return look_up(receipts, purchase_orders.select("po_number", "po_line", "item_code", "unit_price"),
                    ["po_number", "po_line"]).select(
-        "item_code", "warehouse_code", "receipt_date", "receipt_ts", "receipt_id",
+        "item_code", "warehouse_code", when, "receipt_id",
         F.col("received_qty").cast("long").alias("qty"), "unit_price")
 
 
@@ -72,7 +72,7 @@ def issued_stock_cost(receipts: DataFrame, purchase_orders: DataFrame, issues: D
     so_far = F.sum("qty").over(Window.partitionBy(*PAIR).orderBy("year_month"))
     months = (monthly.withColumn("last", so_far).groupBy(*PAIR)
               .agg(F.collect_list(F.struct("year_month", (F.col("last") - F.col("qty")).alias("before"), "last")).alias("months")))
-    received = running_sum(receipt_layers(receipts, purchase_orders), PAIR, ["receipt_ts", "receipt_id"], "qty", "last")
+    received = running_sum(receipt_layers(receipts, purchase_orders, "receipt_ts"), PAIR, ["receipt_ts", "receipt_id"], "qty", "last")
     before = F.col("last") - F.col("qty")
     met = look_up(received.where("unit_price is not null"), months, PAIR).select(
         "warehouse_code", "unit_price", "last", before.alias("before"),
