@@ -17,6 +17,7 @@ from supplyspark.plans import (
     forecast,
     jobs,
     measures,
+    outages,
     planning,
     profile,
     quality,
@@ -165,6 +166,11 @@ def total_order_value(spark: SparkSession, folder: str) -> DataFrame:
     return reports.total_order_value(_model(spark, folder).fact_po_line)
 
 
+def otif_loss_by_supplier(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return reports.otif_loss(m.fact_po_line, m.dim_supplier)
+
+
 def _shared(spark: SparkSession, folder: str, *tables: str) -> Lakehouse:
     """The model with the named tables materialised, for reports that read them in several branches."""
     return _model(spark, folder).materialize(*(tables or ("classified_receipts", "fact_po_line",
@@ -477,6 +483,12 @@ def restated_stock_by_month(spark: SparkSession, folder: str) -> DataFrame:
                                       m.dim_item, m.dim_warehouse)
 
 
+def out_of_stock_days(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return outages.out_of_stock_days(m.silver_goods_receipts, m.silver_purchase_orders, m.silver_stock_issues,
+                                     m.silver_items, m.silver_warehouses)
+
+
 def late_delivery_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Train before 2025-04-01, score later lines, and save the model under the checkpoint folder."""
     import datetime as dt

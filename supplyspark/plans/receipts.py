@@ -112,8 +112,8 @@ def receipt_classification(classified: DataFrame) -> DataFrame:
     )
 
 
-def accepted_receipts(classified: DataFrame) -> DataFrame:
-    """Silver goods receipts: accepted records, typed, codes conformed."""
+def accepted_receipts(classified: DataFrame, *also: str) -> DataFrame:
+    """Silver goods receipts: accepted records, typed, codes conformed; `also` names further columns to keep."""
     return classified.where(F.col("reason").isNull()).select(
         F.col("_id").alias("receipt_id"),
         F.col("_ts").alias("receipt_ts"),
@@ -122,13 +122,14 @@ def accepted_receipts(classified: DataFrame) -> DataFrame:
         F.col("_po_number").alias("po_number"),
         F.col("_po_line").alias("po_line"),
         F.col("_qty").alias("received_qty"),
+        *also,
     )
 
 
-def quarantined_receipts(classified: DataFrame) -> DataFrame:
-    """Rejected records with their raw, untrimmed values and one reason."""
+def quarantined_receipts(classified: DataFrame, *also: str) -> DataFrame:
+    """Rejected records with their raw, untrimmed values and one reason; `also` names further columns to keep."""
     return classified.where(F.col("reason").isNotNull()).select(
-        "receipt_id", "receipt_ts", F.col("po_ref.number").alias("po_number"), "qty", "reason",
+        "receipt_id", "receipt_ts", F.col("po_ref.number").alias("po_number"), "qty", "reason", *also,
     )
 
 

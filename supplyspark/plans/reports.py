@@ -116,6 +116,25 @@ def top_suppliers(fact: DataFrame, suppliers: DataFrame, k: int = 3, worst: bool
     return top.select(position.cast("int").alias("position"), "supplier_code", "otif_pct")
 
 
+def otif_loss(fact: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """How many points of overall OTIF each supplier costs, and whether through late or short deliveries.
+
+    A missed line counts once: without a promised date, late (enough came, but not in
+    time), short (in time, but too little) or both.  Points are shares of the delivered lines of all suppliers.
+    """
+    missed = F.col("is_otif") == 0
+    kind = (F.when(F.col("promised_date").isNull(), "unpromised").when(F.col("is_in_full") == 1, "late")
+            .when(F.col("last_receipt_date") <= F.col("promised_date"), "short").otherwise("late_and_short"))
+    lines = delivered(fact).join(suppliers.select("supplier_key", "supplier_code"), "supplier_key").withColumn("kind", F.when(missed, kind))
+    counts = lines.groupBy("supplier_code").agg(
+        F.count(F.lit(1)).alias("delivered_lines"), F.count("kind").alias("missed_lines"),
+        *[F.count_if(F.col("kind") == k).alias(f"{k}_lines") for k in ("unpromised", "late", "short", "late_and_short")])
+    overall = counts.agg(F.sum("delivered_lines").alias("n")).scalar()
+    points = lambda lines: F.lit(100.0) * F.col(lines) / overall
+    return counts.select("*", points("missed_lines").alias("otif_loss_pts"), points("late_lines").alias("late_loss_pts"),
+                         points("short_lines").alias("short_loss_pts"))
+
+
 def quarantine_summary(quarantine: DataFrame) -> DataFrame:
     """Rejected records per reason, sorted by reason."""
     return (quarantine.groupBy("reason").agg(F.count(F.lit(1)).cast("long").alias("rejects"))

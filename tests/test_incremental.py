@@ -4,7 +4,7 @@ import datetime as dt
 import random
 import subprocess
 import sys
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from supplyspark.functions import year_month
-from supplyspark.plans import refresh, restatement, valuation
+from supplyspark.plans import outages, refresh, restatement, valuation, withdrawal
 from supplyspark.plans.layers import Lakehouse
 from supplyspark.schemas import BRONZE
 from tests import example
@@ -78,6 +78,42 @@ def test_facts_equal_a_full_build_after_each_refresh(spark, made_up, scratch):
     assert [tuple(r)[2:] for r in refresh.refresh_facts(made_up, scratch).collect()] == [(0, 0), (0, 0)]
 
 
+def without(model, wrong):
+    """The same model without the receipts that `wrong` holds for."""
+    return Lakehouse(model.spark, replace(model.bronze, goods_receipts=model.bronze.goods_receipts.where(~wrong)), calendar=example.CALENDAR)
+
+
+def test_tables_equal_a_full_build_after_loads_are_withdrawn(spark, made_up, scratch):
+    wrong = (F.col("_source_file") == "a.json") & F.col("_ingested_at").between(dt.datetime(2024, 3, 1), dt.datetime(2024, 6, 1))
+    start = up_to(made_up, dt.datetime(2024, 8, 1))
+    refresh.store_model(start, scratch)
+    before = {name: rows(refresh.stored(spark, scratch, name)) for name in withdrawal.TABLES}
+    report = {r[0]: tuple(r)[1:] for r in withdrawal.withdraw_loads(start, scratch, wrong).collect()}
+    left = without(start, wrong)
+    assert_equals_full_build(spark, scratch, left, refresh.FACTS + refresh.RECEIPTS)
+    assert rows(refresh.stored(spark, scratch, refresh.RAW)) == rows(left.bronze.goods_receipts)
+    for name in withdrawal.TABLES:
+        old, new = Counter(before[name]), Counter(rows(refresh.stored(spark, scratch, name)))
+        assert report[name] == (new.total(), (old - new).total(), (new - old).total()), name
+    assert report["silver_goods_receipts"][2] > 0  # next copies of withdrawn receipts were accepted
+    assert all(tuple(r)[2:] == (0, 0) for r in withdrawal.withdraw_loads(start, scratch, wrong).collect())
+
+    refresh.refresh_facts(without(made_up, wrong), scratch)
+    assert_equals_full_build(spark, scratch, without(made_up, wrong), refresh.FACTS + refresh.RECEIPTS)
+
+
+def test_all_loads_can_be_withdrawn(spark, made_up, scratch):
+    refresh.store_model(made_up, scratch)
+    withdrawal.withdraw_loads(made_up, scratch, F.lit(True))
+    assert refresh.stored(spark, scratch, refresh.RAW).isEmpty()
+    assert_equals_full_build(spark, scratch, without(made_up, F.lit(True)), refresh.FACTS + refresh.RECEIPTS)
+
+
+def test_loads_are_not_withdrawn_from_a_folder_without_facts(spark, made_up, scratch):
+    with pytest.raises(ValueError, match="fact_po_line"):
+        withdrawal.withdraw_loads(made_up, scratch, F.lit(True))
+
+
 def test_only_months_that_change_are_written(spark, made_up, scratch):
     refresh.store_model(up_to(made_up, dt.datetime(2024, 8, 2)), scratch)
     before = refresh.PartedTables(spark, scratch).tables
@@ -146,6 +182,29 @@ def test_late_receipts_restate_the_months_closed_before_they_came(spark, made_up
     assert any(v[1] for v in wanted.values())
 
 
+def test_days_out_of_stock_equal_a_walk_through_the_calendar(made_up):
+    m = made_up
+    lines = {r["po_number"]: r["item_code"] for r in m.silver_purchase_orders.collect()}
+    moves = [(lines[r["po_number"]], r["warehouse_code"], r["receipt_date"], r["received_qty"]) for r in m.silver_goods_receipts.collect()]
+    moves += [(r["item_code"], r["warehouse_code"], r["issue_date"], -r["issued_qty"]) for r in m.silver_stock_issues.collect()]
+    changes = defaultdict(Counter)
+    for item, house, day, qty in moves:
+        if item in ("ITM-1", "ITM-2", "ITM-3") and house in ("WH-N", "WH-S"):
+            changes[item, house][day] += qty
+    newest = max(day for own in changes.values() for day in own)
+    end, wanted = dt.date(newest.year, newest.month + 1, 1), {}
+    for pair, own in changes.items():
+        day, balance, runs, tracked = min(own), 0, [0], 0
+        while day < end:
+            balance, tracked = balance + own[day], tracked + 1
+            runs = [*runs[:-1], runs[-1] + 1] if balance <= 0 else [*runs, 0]
+            day += dt.timedelta(1)
+        wanted[pair] = (tracked, sum(runs), sum(r > 0 for r in runs), max(runs), runs[-1])
+    got = outages.out_of_stock_days(m.silver_goods_receipts, m.silver_purchase_orders, m.silver_stock_issues, m.silver_items, m.silver_warehouses)
+    assert {(r[0], r[1]): tuple(r)[2:] for r in got.collect()} == wanted
+    assert any(v[2] > 1 for v in wanted.values()) and any(v[4] for v in wanted.values())
+
+
 def test_a_later_application_finds_and_replaces_tables_by_name(tmp_path):
     """Two applications one after the other, each a process of its own, with the same warehouse."""
     program = """if True:

@@ -36,6 +36,15 @@ def test_lead_times_and_delays(m):
         ("SUP-A", 0, 1), ("SUP-A", -3, 1), ("SUP-B", 2, 1), ("SUP-B", -1, 1)}
 
 
+def test_points_of_otif_lost_by_supplier(spark, m):
+    assert rows(reports.otif_loss(m.fact_po_line, m.dim_supplier)) == {
+        ("SUP-A", 2, 1, 0, 1, 0, 0, 25.0, 25.0, 0.0), ("SUP-B", 2, 1, 0, 0, 0, 1, 25.0, 0.0, 0.0)}
+    # PO-2 received 15 of 20: had it been promised for later, it would only be short.
+    for promised, loss in (("2024-03-10", (0, 0, 1, 0, 100.0, 0.0, 100.0)), (None, (1, 0, 0, 0, 100.0, 0.0, 0.0))):
+        changed = model(spark, orders=[("PO-2", "1", "SUP-B", "ITM-1", "WH-S", "2024-02-29", "20", promised, "9.50")])
+        assert rows(reports.otif_loss(changed.fact_po_line, changed.dim_supplier)) == {("SUP-B", 1, 1, *loss)}
+
+
 def test_prices_and_spend(m):
     assert rows(analysis.purchase_price_variance(m.fact_po_line, m.dim_supplier, m.dim_item)) == {
         ("SUP-A", 2, D("310.00"), D("350.00"), D("-40.00")), ("SUP-B", 2, D("250.00"), D("250.00"), D("0.00")),
