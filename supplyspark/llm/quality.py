@@ -5,7 +5,8 @@ document.  The evidence of all documents then sets the expected quality of
 each path of a host, of each host and of the whole corpus.  Every level starts
 from the one above it: sparse paths lean on their host, sparse hosts on the
 corpus, and how much they lean follows from how much sites really differ.  A
-document's score combines its own evidence with the expectation of its path.
+document's score combines its own evidence with what the other documents of its
+path and host let expect, so its evidence counts once.
 """
 
 from __future__ import annotations
@@ -53,8 +54,8 @@ def score_documents(documents: DataFrame, labels: DataFrame, host: str, path: st
     """Score every row of `documents` (doc_id, text and the columns named by `host` and `path`).
 
     `labels` has doc_id and quality (1 good, 0 bad); rows with a NULL in either teach nothing.
-    Returns doc_id, host, path, evidence (log likelihood ratio), host_quality,
-    path_quality, score (0 to 1) and kept.
+    Returns doc_id, host, path, evidence (log likelihood ratio), host_quality and
+    path_quality (expected from the site's other documents), score (0 to 1) and kept.
 
     NULL and empty texts are scored by the same features, all of them 0 or 1 there.  A NULL host or path is a site of
     its own.  Repeated rows are scored alike and count again for their site.  If
@@ -71,12 +72,11 @@ def score_documents(documents: DataFrame, labels: DataFrame, host: str, path: st
     weights, intercept, base = model
     odds = sum((F.col("features")[i] * F.lit(float(w)) for i, w in enumerate(weights)), F.lit(float(intercept)))
     judged = features.select("doc_id", "host", "path", odds.alias("odds"), _rate(odds).alias("quality"))
-    sites = site_quality(judged, settings)
-    same = judged["host"].eqNullSafe(sites["host"]) & judged["path"].eqNullSafe(sites["path"])
+    placed = with_site_quality(judged, settings)
     evidence = F.col("odds") - _odds(F.lit(float(base)))
     score = _rate(evidence + _odds(F.col("path_quality")))
-    return judged.join(sites, same).select(
-        "doc_id", judged["host"], judged["path"], evidence.alias("evidence"), "host_quality", "path_quality",
+    return placed.select(
+        "doc_id", "host", "path", evidence.alias("evidence"), "host_quality", "path_quality",
         score.alias("score"), (score >= settings.threshold).alias("kept"))
 
 
@@ -92,28 +92,35 @@ def _fit(features: DataFrame, labels: DataFrame, settings: QualitySettings) -> t
     return list(model.coefficients), model.intercept, seen[2]
 
 
-def site_quality(judged: DataFrame, settings: QualitySettings) -> DataFrame:
-    """Expected quality of each path and its host, from the `quality` of all their documents."""
+def with_site_quality(judged: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:
+    """`judged` (host, path, quality and others) with the quality that its site lets expect of each document.
+
+    host_quality and path_quality come from the other documents of the host and
+    the path.  Where there are none, they equal the level above; the mean of the corpus is that of all documents.
+    """
     total = [F.sum("n").alias("n"), F.sum("good").alias("good"), F.sum("square").alias("square")]
     paths = judged.groupBy("host", "path").agg(
         F.count(F.lit(1)).alias("n"), F.sum("quality").alias("good"), F.sum(F.col("quality") ** 2).alias("square")).checkpoint()
     hosts = paths.groupBy("host").agg(*total).checkpoint()
-    top = hosts.agg(*total, _between(F.col("good"), F.col("n")).alias("between"),
-                    _within(F.col("good"), F.col("square"), F.col("n")).alias("within"), F.count(F.lit(1)).alias("sites")).first()
-    low = paths.agg(_between(F.col("good"), F.col("n")).alias("between"),
-                    _within(F.col("good"), F.col("square"), F.col("n")).alias("within"), F.count(F.lit(1)).alias("sites")).first()
-    if not top["n"]:
-        return paths.select("host", "path", F.lit(1.0).alias("host_quality"), F.lit(1.0).alias("path_quality"))
-    mean = top["good"] / top["n"]
-    spread = lambda level, above: max(level["between"] - mean * top["good"] - above - level["within"], 0.0) / top["n"]
-    over_hosts = spread(top, 0.0)
-    over_paths = spread(low, over_hosts * top["n"])
-    weigh = lambda variance: min(max(mean * (1 - mean) / max(variance, 1e-12) - 1, settings.weakest), settings.strongest)
+    spread = [F.sum("n").alias("n"), F.sum("good").alias("good"), _between(F.col("good"), F.col("n")).alias("between"),
+              _within(F.col("good"), F.col("square"), F.col("n")).alias("within")]
+    top, low = hosts.agg(*spread).first(), paths.agg(*spread).first()
+    n = top["n"] or 1
+    mean = (top["good"] or 0.0) / n
+    variance = lambda level: max((level["between"] or 0.0) - mean * mean * n - (level["within"] or 0.0), 0.0) / n
+    over_hosts = variance(top)
+    over_paths = max(variance(low) - over_hosts, 0.0)
+    weigh = lambda spread: min(max(mean * (1 - mean) / max(spread, 1e-12) - 1, settings.weakest), settings.strongest)
     by_host, by_path = weigh(over_hosts), weigh(over_paths)
-    shrunk = hosts.select(F.col("host").alias("name"), ((F.col("good") + by_host * mean) / (F.col("n") + by_host)).alias("host_quality"))
-    return paths.join(shrunk, F.col("host").eqNullSafe(F.col("name"))).select(
-        "host", "path", "host_quality",
-        ((F.col("good") + by_path * F.col("host_quality")) / (F.col("n") + by_path)).alias("path_quality"))
+    sites = (paths.join(hosts.select(F.col("host").alias("of"), F.col("n").alias("host_n"), F.col("good").alias("host_good")),
+                        F.col("host").eqNullSafe(F.col("of")))
+             .select(F.struct("host", "path").alias("site"), F.struct("n", "good", "host_n", "host_good").alias("sums")))
+    others = lambda good, n, weight, above: (F.greatest(F.col(good) - F.col("quality"), F.lit(0.0)) + weight * above) / (F.col(n) - 1 + weight)
+    same = judged["host"].eqNullSafe(F.col("site.host")) & judged["path"].eqNullSafe(F.col("site.path"))
+    return (judged.join(sites, same)
+            .withColumn("host_quality", others("sums.host_good", "sums.host_n", by_host, F.lit(mean)))
+            .withColumn("path_quality", others("sums.good", "sums.n", by_path, F.col("host_quality")))
+            .drop("site", "sums"))
 
 
 def _between(good: Column, n: Column) -> Column:

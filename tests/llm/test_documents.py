@@ -17,7 +17,7 @@ from supplyspark.llm.language import FilterSettings, identify, train
 from supplyspark.llm.mixing import Curriculum, mix_documents, plan_mix
 from supplyspark.llm.near_dedup import Similarity, find_near_copies
 from supplyspark.llm.packing import Limits, load_encoder, pack_documents
-from supplyspark.llm.quality import score_documents
+from supplyspark.llm.quality import QualitySettings, score_documents, with_site_quality
 from supplyspark.llm.queries import default_tokenizer
 
 # Extra columns have names that the operations use themselves.
@@ -171,6 +171,35 @@ def test_quality_of_held_out_documents(spark):
     assert all(r.kept for r in score_documents(docs, labels.where("quality = 1"), "source", "lang").collect())
 
 
+def test_site_quality_matches_plain_python(spark):
+    """Made-up qualities: few and many documents per site, NULL names, and a path of a single document."""
+    rng = random.Random(9)
+    rate = {(h, p): rng.random() for h in ("a", "b", "c", None) for p in ("x", "y", None)}
+    rows = [(i, *site, min(1.0, max(0.0, rng.gauss(rate[site], 0.1)))) for i, site in enumerate(rng.choices(list(rate), k=300))]
+    rows.append((300, "alone", "x", 0.01))
+    got = with_site_quality(spark.createDataFrame(rows, "doc_id long, host string, path string, quality double")).collect()
+
+    mean, limits = np.mean([q for *_, q in rows]), QualitySettings()
+
+    def spread(site):  # variance between sites, less what chance adds
+        groups = defaultdict(list)
+        for row in rows:
+            groups[site(row)].append(row[3])
+        between = sum(len(g) * (np.mean(g) - mean) ** 2 for g in groups.values())
+        return max(0.0, between - sum(np.var(g) for g in groups.values())) / len(rows)
+
+    over_hosts = spread(lambda r: r[1])
+    over_paths = max(0.0, spread(lambda r: r[1:3]) - over_hosts)
+    by_host, by_path = (min(max(mean * (1 - mean) / max(v, 1e-12) - 1, limits.weakest), limits.strongest) for v in (over_hosts, over_paths))
+    for r in got:
+        host = [q for i, h, _, q in rows if h == r.host and i != r.doc_id]
+        path = [q for i, h, p, q in rows if (h, p) == (r.host, r.path) and i != r.doc_id]
+        of_host = (sum(host) + by_host * mean) / (len(host) + by_host)
+        assert r.host_quality == pytest.approx(of_host)
+        assert r.path_quality == pytest.approx((sum(path) + by_path * of_host) / (len(path) + by_path))
+    assert len(got) == len(rows)
+
+
 def test_empty_tables(spark):
     docs, labels = table(spark, []), spark.createDataFrame([], "doc_id long, quality int")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
