@@ -28,3 +28,15 @@ def test_a_document_loaded_twice_is_kept_once(spark, scratch):
     kept = corpus_pipeline.STAGES[1][1](spark, docs, scratch).collect()
     assert sorted((r.doc_id or 0, (r.text or "").replace("  ", " ")) for r in kept) == [
         (0, "alone"), (1, "one text"), (2, "its other text"), (3, "alone"), (4, "")]
+
+
+def test_rejected_and_copied_documents_never_reach_a_sequence(spark, scratch):
+    """Made-up documents: good and bad wording, an exact copy, a near copy and one without text, which may stay or go."""
+    good = [" ".join(f"river{(i * 37 + j * j) % 997}" for j in range(80)) + "." for i in range(40)]
+    bad = [" ".join(f"WIN{(i * 31 + j) % 9}!!" for j in range(80 + i)) for i in range(20)]
+    rows = [*enumerate(good), *((100 + i, t) for i, t in enumerate(bad)), (200, good[0].replace(" ", "\n")), (201, good[1] + " more"), (202, None)]
+    spark.createDataFrame([(*r, "a", "en") for r in rows], f"{SCHEMA}, lang string").write.parquet(f"{scratch}/documents.parquet")
+    labels = [(i, 1) for i in range(20)] + [(100 + i, 0) for i in range(10)]
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    packed = corpus_pipeline.run(spark, scratch)
+    assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} - {202} == set(range(40))
