@@ -7,8 +7,8 @@ bounded by a setting rather than by the data.
 
 from supplyspark.operators.first_copy import mark_first_copies
 from supplyspark.operators.latest import latest_per_key
-from supplyspark.operators.lookup import look_up
+from supplyspark.operators.lookup import look_up, shuffled
 from supplyspark.operators.numbering import number_rows
 from supplyspark.operators.rules import first_matching
 
-__all__ = ["first_matching", "latest_per_key", "look_up", "mark_first_copies", "number_rows"]
+__all__ = ["first_matching", "latest_per_key", "look_up", "mark_first_copies", "number_rows", "shuffled"]

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from supplyspark.operators.lookup import shuffled
 from supplyspark.session import checkpoint_root
 
 
@@ -37,6 +38,6 @@ def running_sum(df: DataFrame, keys: list[str], order: list[str], value: str, na
     within = Window.partitionBy(*keys, "_chunk").orderBy(*sort[len(keys):], *tie_break).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     return (ranged.withColumn("_within", F.sum(value).over(within))
-            .join(offsets, [*keys, "_chunk"])
+            .join(shuffled(offsets), [*keys, "_chunk"])
             .withColumn(name, F.col("_offset") + F.col("_within"))
             .drop("_chunk", "_offset", "_within"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplyspark.functions import code, strict_cast, year_month
-from supplyspark.operators import look_up
+from supplyspark.operators import look_up, shuffled
 from supplyspark.operators.first_copy import nulls_last
 from supplyspark.plans.receipts import REASONS, copy_order
 from supplyspark.plans.reports import delivered
@@ -257,7 +257,7 @@ def dense_monthly_stock(inventory: DataFrame, last_month: int) -> DataFrame:
                 .select(*PAIR, F.explode(F.sequence(_month_index(F.col("_first")), F.lit(last_index))).alias("_m"))
                 .select(*PAIR, ((F.floor(F.col("_m") / 12) * 100) + F.col("_m") % 12 + 1).cast("int")
                         .alias("year_month")))
-    joined = skeleton.join(inventory, [*PAIR, "year_month"], "left")
+    joined = skeleton.join(shuffled(inventory), [*PAIR, "year_month"], "left")
     carry = Window.partitionBy(*PAIR).orderBy("year_month").rowsBetween(Window.unboundedPreceding, 0)
     return joined.select(
         *PAIR, "year_month",

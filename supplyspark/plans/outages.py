@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from supplyspark.operators import shuffled
 from supplyspark.plans.gold import PO_KEY
 from supplyspark.session import checkpoint_root
 
@@ -22,7 +23,7 @@ def daily_changes(receipts: DataFrame, purchase_orders: DataFrame, issues: DataF
     Receipts are summed per PO line and day before they meet the lines, so a busy line is a few rows.
     """
     received = (receipts.groupBy(*PO_KEY, "warehouse_code", F.col("receipt_date").alias("day")).agg(F.sum("received_qty").alias("change"))
-                .join(purchase_orders.select(*PO_KEY, "item_code"), PO_KEY))
+                .join(shuffled(purchase_orders.select(*PO_KEY, "item_code")), PO_KEY))
     issued = issues.groupBy(*PAIR, F.col("issue_date").alias("day")).agg((-F.sum("issued_qty")).alias("change"))
     return (received.select(*PAIR, "day", "change").union(issued).groupBy(*PAIR, "day").agg(F.sum("change").alias("change"))
             .join(items.select("item_code"), "item_code", "left_semi").join(warehouses.select("warehouse_code"), "warehouse_code", "left_semi")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplyspark.functions import code, year_month
+from supplyspark.operators import shuffled
 from supplyspark.plans.analysis import dense_stock_to_date
 from supplyspark.plans.gold import PO_KEY
 
@@ -34,7 +35,7 @@ def restated_stock(inventory: DataFrame, classified: DataFrame, purchase_orders:
 
     `inventory` is the monthly fact, `classified` the receipts with their load times; the dimensions are keyed.
     """
-    late = (late_receipts(classified).join(purchase_orders.select(*PO_KEY, "item_code"), PO_KEY)
+    late = (late_receipts(classified).join(shuffled(purchase_orders.select(*PO_KEY, "item_code")), PO_KEY)
             .join(items.select("item_code", "unit_cost"), "item_code"))
     value = F.coalesce(F.col("qty") * F.col("unit_cost"), F.lit(0)).cast("decimal(38,2)")
     step = lambda month, sign: F.struct(F.col(month).alias("year_month"), F.lit(sign).alias("sign"))
