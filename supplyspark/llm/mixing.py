@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplyspark.llm.text import word_count
+from supplyspark.operators import shuffled
 from supplyspark.operators.prefix import running_sum
 from supplyspark.session import checkpoint_root
 from supplyspark.sources.rows import ROW, locate_rows
@@ -105,8 +106,27 @@ def mix_documents(documents: DataFrame, curriculum: Curriculum = Curriculum()) -
     doc_id is NULL, repeated or neither: rows and plan are matched by the row's place in its file.
     """
     located = locate_rows(documents)
-    plan = _plan(located, ROW, curriculum).where("copies > 0").select(*ROW, "positions")
-    return (located.select(*ROW, F.struct(*documents.columns).alias("row")).join(plan, ROW)
-            .select("row", F.explode("positions").alias("position"))
-            .repartitionByRange(F.col("position"), F.col("row.doc_id")).sortWithinPartitions("position", "row.doc_id")
-            .select("row.*"))
+    return _mix(located, documents.columns, _plan(located, ROW, curriculum)).select("row.*")
+
+
+def _mix(located: DataFrame, columns: list[str], plan: DataFrame) -> DataFrame:
+    """One row (ROW, row, position) per copy that `plan` takes, in training order; `row` holds `columns`."""
+    taken = plan.where("copies > 0").select(*ROW, "positions")
+    return (located.select(*ROW, F.struct(*columns).alias("row")).join(shuffled(taken), ROW)
+            .select(*ROW, "row", F.explode("positions").alias("position"))
+            .repartitionByRange(F.col("position"), F.col("row.doc_id")).sortWithinPartitions("position", "row.doc_id"))
+
+
+def report_mix(documents: DataFrame, curriculum: Curriculum = Curriculum()) -> DataFrame:
+    """Mix `documents` and count in the mix what it holds of each row; columns as in `plan_mix`.
+
+    size, source_size and target are planned; taken, copies and positions are those of the mixed documents.
+    """
+    located = locate_rows(documents)
+    plan = _plan(located, ROW, curriculum).checkpoint()
+    mixed = _mix(located, ["doc_id", "text"], plan).groupBy(*ROW).agg(
+        F.sum(word_count(F.col("row.text"))).alias("taken"), F.count(F.lit(1)).cast("int").alias("copies"),
+        F.sort_array(F.collect_list("position")).alias("positions"))
+    return plan.select(*ROW, "doc_id", "size", "source_size", "target").join(shuffled(mixed), ROW, "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
+        F.coalesce("copies", F.lit(0)).alias("copies"), F.coalesce("positions", F.array().cast("array<double>")).alias("positions"))

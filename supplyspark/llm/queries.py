@@ -15,7 +15,7 @@ from supplyspark.llm.exact_dedup import find_copies
 from supplyspark.llm.importance import resample
 from supplyspark.llm.language import identify, train
 from supplyspark.llm.licences import scan_licences
-from supplyspark.llm.mixing import plan_mix
+from supplyspark.llm.mixing import report_mix
 from supplyspark.llm.near_dedup import Similarity, find_near_copies
 from supplyspark.llm.nearest import top_k
 from supplyspark.llm.packing import pack_documents
@@ -67,8 +67,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document a mix with source weights 5, 2, 1 takes, and when."""
-    return plan_mix(_table(spark, folder, "documents"))
+    """Mix all documents with source weights 5, 2, 1 and report how many words of each the mix holds, and where."""
+    return report_mix(_table(spark, folder, "documents"))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from supplyspark.llm.exact_dedup import find_copies, golomb_decode, golomb_encode
 from supplyspark.llm.language import FilterSettings, identify, train
-from supplyspark.llm.mixing import Curriculum, mix_documents, plan_mix
+from supplyspark.llm.mixing import Curriculum, mix_documents, plan_mix, report_mix
 from supplyspark.llm.near_dedup import Similarity, find_near_copies
 from supplyspark.llm.packing import Limits, load_encoder, pack_documents
 from supplyspark.llm.quality import QualitySettings, score_documents, with_site_quality
@@ -117,6 +117,15 @@ def test_mix_meets_its_targets(corpus):
     assert sorted((r.doc_id, r.copies) for r in plan_mix(docs, Curriculum()).collect()) == sorted((r.doc_id, r.copies) for r in plan)
 
 
+def test_mix_report_counts_what_the_mix_holds(corpus):
+    _, docs = corpus
+    report, plan = report_mix(docs), plan_mix(docs)
+    assert report.columns == plan.columns and report.dtypes == plan.dtypes
+    rows = lambda table: sorted(map(str, table.collect()))
+    assert rows(report) == rows(plan)
+    assert report.agg({"copies": "sum"}).first()[0] == mix_documents(docs).count()
+
+
 @pytest.mark.parametrize("limits", [Limits(), Limits(tokens=64, segments=3, loss_tokens=40)])
 def test_packing_keeps_every_token_within_all_limits(corpus, limits):
     rows, docs = corpus
