@@ -10,3 +10,10 @@ from tests.example import CALENDAR, bronze
 def test_no_growing_table_is_broadcast(spark, table):
     rows = getattr(Lakehouse(spark, bronze(spark), calendar=CALENDAR), table)
     assert "Broadcast" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_whole_receipts_are_shuffled_once(spark):
+    """Copies and order lines are found from ids and order numbers alone."""
+    plan = Lakehouse(spark, bronze(spark), calendar=CALENDAR).classified_receipts._jdf.queryExecution()
+    steps = plan.explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")).split("\n\n")
+    assert len([s for s in steps if ") Exchange" in s and "warehouse#" in s.split("Arguments")[0]]) == 1
