@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplyspark.functions import ratio, shift_one_year
+from supplyspark.session import checkpoint_root
 
 SUPPLIER_ATTRS = ["supplier_code", "supplier_name", "country"]
 ITEM_ATTRS = ["item_code", "item_name", "category", "uom", "unit_cost"]
@@ -218,11 +219,12 @@ def rank_within(df: DataFrame, groups: list[str], value: str, name: str) -> Data
     distinct (group, value) pairs are numbered in one global order with the
     range-partitioned numbering, and a value's rank is its number minus its
     group's first number, plus one; no window holds a whole group, however
-    many members it has.
+    many members it has.  `df` is stored first, as both the numbering and the result read it.
     """
     from supplyspark.operators import number_rows
 
-    keyed = df.withColumn("_rank_value", F.coalesce(F.col(value).cast("double"), F.lit(0.0)))
+    checkpoint_root(df.sparkSession)
+    keyed = df.withColumn("_rank_value", F.coalesce(F.col(value).cast("double"), F.lit(0.0))).checkpoint()
     values = keyed.select(*groups, "_rank_value").distinct()
     order = [F.col(g).asc_nulls_last() for g in groups] + [F.col("_rank_value").asc()]
     numbered = number_rows(values, order, "_idx")

@@ -3,6 +3,7 @@
 import pytest
 
 from supplyspark.plans.layers import Lakehouse
+from supplyspark.plans.measures import rank_within
 from tests.example import CALENDAR, bronze
 
 
@@ -17,3 +18,11 @@ def test_whole_receipts_are_shuffled_once(spark):
     plan = Lakehouse(spark, bronze(spark), calendar=CALENDAR).classified_receipts._jdf.queryExecution()
     steps = plan.explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")).split("\n\n")
     assert len([s for s in steps if ") Exchange" in s and "warehouse#" in s.split("Arguments")[0]]) == 1
+
+
+def test_ranking_reads_its_rates_once(spark, scratch):
+    """The rates may stand for a whole fact, which the numbering builds and the result must not build again."""
+    spark.createDataFrame([("a", 0.5), ("b", None), ("c", 0.5), ("d", 0.9)], "member string, rate double").write.parquet(scratch + "/rates")
+    ranked = rank_within(spark.read.parquet(scratch + "/rates"), [], "rate", "place")
+    assert sorted((r.member, r.place) for r in ranked.collect()) == [("a", 2), ("b", 1), ("c", 2), ("d", 3)]
+    assert ranked.inputFiles() == []
