@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplyspark.operators.lookup import shuffled
-from supplyspark.session import checkpoint_root
+from supplyspark.sources.rows import keep
 
 
 def running_sum(df: DataFrame, keys: list[str], order: list[str], value: str, name: str,
@@ -30,8 +30,7 @@ def running_sum(df: DataFrame, keys: list[str], order: list[str], value: str, na
     tie_break = [F.col(c).asc_nulls_last() for c in df.columns if c not in keys and c not in order]
     # Range boundaries are sampled, so the chunking is materialised once: both uses below must
     # see the same chunk for every row even if a task is retried or the input order differs.
-    checkpoint_root(spark)
-    ranged = df.repartitionByRange(n, *sort).withColumn("_chunk", F.spark_partition_id()).checkpoint(eager=True)
+    ranged = keep(df.repartitionByRange(n, *sort).withColumn("_chunk", F.spark_partition_id()))
     earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (ranged.groupBy(*keys, "_chunk").agg(F.sum(value).alias("_chunk_total"))
                .select(*keys, "_chunk", F.coalesce(F.sum("_chunk_total").over(earlier), F.lit(0)).alias("_offset")))

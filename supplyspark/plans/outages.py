@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from supplyspark.operators import shuffled
 from supplyspark.plans.gold import PO_KEY
-from supplyspark.session import checkpoint_root
+from supplyspark.sources.rows import keep
 
 PAIR = ["item_code", "warehouse_code"]
 
@@ -36,8 +36,7 @@ def out_of_stock_days(receipts: DataFrame, purchase_orders: DataFrame, issues: D
 
     Days are tracked from the pair's first movement to the end of the newest month with movement anywhere.
     """
-    checkpoint_root(receipts.sparkSession)
-    days = daily_changes(receipts, purchase_orders, issues, items, warehouses).checkpoint()
+    days = keep(daily_changes(receipts, purchase_orders, issues, items, warehouses))
     after_last = F.date_add(F.last_day(F.lit(days.agg(F.max("day")).first()[0]).cast("date")), 1)
     by_day = Window.partitionBy(*PAIR).orderBy("day")  # one row per day, so a window holds no more rows than the calendar
     so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)

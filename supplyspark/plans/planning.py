@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplyspark.operators import number_rows
+from supplyspark.operators import number_rows, shuffled
 from supplyspark.operators.prefix import running_sum
 from supplyspark.plans.reports import PAIR
 
@@ -84,7 +84,7 @@ def reorder_plan(inventory: DataFrame, fact: DataFrame, items: DataFrame, wareho
     needed = F.expr(f"(cast(demand_qty as decimal(19,0)) * days + {DAYS_PER_YEAR} * lines - 1) div ({DAYS_PER_YEAR} * lines)")
     gap = F.col("reorder_point") - F.col("on_hand_qty") - F.col("on_order_qty")
     return (
-        stock.join(open_orders, PAIR, "left").join(lead_times, "item_key", "left")
+        stock.join(shuffled(open_orders), PAIR, "left").join(lead_times, "item_key", "left")
         .join(items.select("item_key", "item_code"), "item_key")
         .join(warehouses.select("warehouse_key", "warehouse_code"), "warehouse_key")
         .withColumn("on_order_qty", F.coalesce("open_qty", F.lit(0)).cast("long"))
