@@ -437,7 +437,7 @@ def gold_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_gold(spark: SparkSession, folder: str) -> DataFrame:
-    m = _model(spark, folder)
+    m = _shared(spark, folder, "silver_goods_receipts")
     return jobs.export_gold(spark, m.gold_tables(), scratch_folder(spark, "export"))
 
 
