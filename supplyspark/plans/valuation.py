@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from supplyspark.functions import year_month
 from supplyspark.operators import look_up
 from supplyspark.operators.prefix import running_sum
+from supplyspark.sources.rows import keep
 
 PAIR = ["item_code", "warehouse_code"]
 
@@ -34,7 +35,7 @@ def receipt_layers(receipts: DataFrame, purchase_orders: DataFrame, when: str =
 def fifo_valuation(receipts: DataFrame, purchase_orders: DataFrame, issues: DataFrame, items: DataFrame,
                    warehouses: DataFrame) -> DataFrame:
     """Per known item and warehouse: closing quantity, FIFO value at PO prices and value at standard cost."""
-    layers = receipt_layers(receipts, purchase_orders)
+    layers = keep(receipt_layers(receipts, purchase_orders))
     flows = (layers.groupBy(*PAIR).agg(F.sum("qty").alias("_in"))
              .join(issues.groupBy(*PAIR).agg(F.sum("issued_qty").alias("_out")), PAIR, "full"))
     closing = flows.select(*PAIR, (F.coalesce("_in", F.lit(0)) - F.coalesce("_out", F.lit(0))).cast("long")

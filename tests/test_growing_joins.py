@@ -54,9 +54,15 @@ def _reads_raw_receipts(table):
     return any("goods_receipts.parquet/" in name for name in table.inputFiles())
 
 
-@pytest.mark.parametrize("query, job", [("export_gold", "export_gold")])
+@pytest.mark.parametrize("query, job", [("export_gold", "export_gold"), ("gold_schema_check", "gold_build")])
 def test_both_facts_are_built_from_receipts_classified_once(spark, scratch, monkeypatch, query, job):
     given, run = [], getattr(jobs, job)
     monkeypatch.setattr(jobs, job, lambda session, tables, folder: given.append(tables) or run(session, tables, folder))
     getattr(catalog, query)(spark, _landed(spark, scratch + "/landed"))
     assert not any(_reads_raw_receipts(table) for name, table in given[0].items() if name != "silver_receipts_quarantine")
+
+
+def test_valuation_builds_its_layers_once(spark, scratch):
+    m = Lakehouse.from_landed(spark, _landed(spark, scratch + "/landed"))
+    valued = fifo_valuation(m.silver_goods_receipts, m.silver_purchase_orders, m.silver_stock_issues, m.silver_items, m.silver_warehouses)
+    assert not _reads_raw_receipts(valued)
