@@ -33,38 +33,34 @@ def _source_columns(table: DataFrame) -> list[str]:
             for inner in (f.dataType.names if f.dataType.typeName() == "struct" else [None])]
 
 
-def _values(name: str, table: DataFrame) -> DataFrame:
-    """One row (table_name, column_name, kind, value, rows) per value, and one for no rows per column."""
-    kinds = KINDS.get(name, {})
-
-    def entries(value: str, rows: int) -> Column:
-        return F.explode(F.array(*[
-            F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), F.lit(kinds.get(c, "text")).alias("kind"),
-                     (F.col(c) if value == "own" else F.lit(None).cast("string")).alias("value"), F.lit(rows).alias("rows"))
-            for c in _source_columns(table)])).alias("entry")
-
-    none = table.sparkSession.range(1).select(entries("none", 0))
-    return table.select(entries("own", 1)).union(none).select("entry.*")
+def _entries(columns: dict[int, Column], rows: int) -> Column:
+    """One row (number, value, rows) for each numbered column."""
+    return F.explode(F.array(*[F.struct(F.lit(number).alias("number"), value.alias("value"), F.lit(rows).alias("rows"))
+                               for number, value in columns.items()])).alias("entry")
 
 
 def feed_profile(bronze: Bronze) -> DataFrame:
     """One row per source column: gaps, padding, distinct values, range and unreadable values.
 
     All feeds are counted value by value in one shuffle.  A frequent value is one row per task by then, and
-    every figure follows from the distinct values and how often each occurs.
+    every figure follows from the distinct values and how often each occurs.  Columns go by number until the end, as
+    their names would take more memory than most values.
     """
-    feeds = [_values(LANDED_NAMES[name], table) for name, table in bronze.tables().items()]
-    values = feeds[0]
-    for feed in feeds[1:]:
-        values = values.union(feed)
-    column = ["table_name", "column_name"]
-    counted = values.groupBy(*column, "kind", "value").agg(F.sum("rows").alias("rows"))
+    feeds = [(LANDED_NAMES[name], table) for name, table in bronze.tables().items()]
+    columns = [(name, c) for name, table in feeds for c in _source_columns(table)]
+    nothing = {number: F.lit(None).cast("string") for number in range(len(columns))}
+    values = feeds[0][1].sparkSession.range(1).select(_entries(nothing, 0))  # columns without rows are listed, too
+    for name, table in feeds:
+        values = values.union(table.select(_entries({n: F.col(c) for n, (of, c) in enumerate(columns) if of == name}, 1)))
+    counted = values.select("entry.*").groupBy("number", "value").agg(F.sum("rows").alias("rows"))
     value, trimmed = F.col("value"), trim_spaces("value")
     unreadable = F.lit(False)
     for kind, read in READERS.items():
-        unreadable = F.when(F.col("kind") == kind, value.isNotNull() & read(value).isNull()).otherwise(unreadable)
+        of_kind = [n for n, (name, c) in enumerate(columns) if KINDS.get(name, {}).get(c) == kind]
+        unreadable = F.when(F.col("number").isin(of_kind), value.isNotNull() & read(value).isNull()).otherwise(unreadable)
     rows_where = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("rows"))), F.lit(0)).cast("long")
-    return counted.groupBy(*column).agg(
+    names = F.array(*[F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("column_name")) for name, c in columns])
+    return counted.groupBy("number").agg(
         F.sum("rows").cast("long").alias("row_count"),
         rows_where(value.isNull()).alias("null_count"),
         rows_where(trimmed == "").alias("blank_count"),
@@ -74,4 +70,4 @@ def feed_profile(bronze: Bronze) -> DataFrame:
         F.max("value").alias("max_value"),
         F.max(F.length("value")).alias("max_length"),
         rows_where(unreadable).alias("unreadable_count"),
-    )
+    ).withColumn("named", names[F.col("number")]).select("named.*", "*").drop("named", "number")
